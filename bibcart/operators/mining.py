@@ -30,8 +30,44 @@ def _partitions(df: DataFrame) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
 
 
+# Largest number of frequent patterns a mining run may produce. When a
+# threshold certainly yields more, mining refuses up front with an
+# explanation instead of running out of memory.
+MAX_PATTERNS = 50_000_000
+
+
+class ThresholdTooLow(ValueError):
+    """The minimum count certainly makes more than ``MAX_PATTERNS`` patterns frequent."""
+
+
+def itemset_count_floor(data: DataFrame, min_count: int) -> float:
+    """A proven lower bound on the number of frequent itemsets (0 when none is cheap to state).
+
+    At a minimum count of 1 every non-empty subset of every basket is
+    frequent, so the largest basket alone gives 2^size - 1 itemsets.
+    """
+    if min_count > 1:
+        return 0.0
+    largest = data.agg(F.max(F.size("items"))).first()[0] or 0
+    return 2.0 ** largest - 1
+
+
+def sequence_count_floor(data: DataFrame, min_count: int, max_length: int) -> float:
+    """A proven lower bound on the number of frequent sequential patterns.
+
+    At a minimum count of 1, any set of up to ``max_length`` distinct items of
+    one sequence, each taken where it first occurs, is a distinct frequent
+    pattern: sum of C(d, j) for j <= max_length, d the sequence's distinct items.
+    """
+    if min_count > 1:
+        return 0.0
+    largest = data.agg(F.max(F.size(F.array_distinct(F.flatten("sequence"))))).first()[0] or 0
+    return float(sum(math.comb(largest, j) for j in range(1, max_length + 1)))
+
+
 def frequent_itemsets(baskets: DataFrame, min_count: int, items_col: str = "items",
-                      n_rows: int | None = None, num_partitions: int | None = None) -> DataFrame:
+                      n_rows: int | None = None, num_partitions: int | None = None,
+                      max_patterns: int = MAX_PATTERNS) -> DataFrame:
     """Every itemset in at least ``min_count`` baskets: ``items`` (sorted), ``freq``.
 
     FP-growth (Han, Pei and Yin 2000) in its parallel form (PFP, Li et al.
@@ -43,6 +79,11 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, items_col: str = "item
     n = n_rows if n_rows is not None else data.count()
     if n == 0 or min_count > n:
         return data.sparkSession.createDataFrame([], "items array<string>, freq bigint")
+    floor = itemset_count_floor(data, min_count)
+    if floor > max_patterns:
+        raise ThresholdTooLow(
+            f"minimum count {min_count} over {n} baskets makes at least {floor:.3g} itemsets frequent "
+            f"(limit {max_patterns}); raise the threshold")
     model = FPGrowth(itemsCol="items", minSupport=_fraction_for(min_count, n), minConfidence=1.0,
                      numPartitions=num_partitions or _partitions(data)).fit(data)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
@@ -92,7 +133,7 @@ def count_sweep(mined: DataFrame, counts) -> DataFrame:
 
 def sequential_patterns(sequences: DataFrame, min_count: int, max_length: int = 10,
                         sequence_col: str = "sequence", n_rows: int | None = None,
-                        keep_repeats: bool = False) -> DataFrame:
+                        keep_repeats: bool = False, max_patterns: int = MAX_PATTERNS) -> DataFrame:
     """Frequent sequential patterns (PrefixSpan, Pei et al. 2001) in at least ``min_count`` sequences.
 
     A pattern is a list of itemsets with at most ``max_length`` items in total;
@@ -114,6 +155,11 @@ def sequential_patterns(sequences: DataFrame, min_count: int, max_length: int =
     n_nonempty = nonempty.count()
     if n_nonempty == 0 or min_count > n_nonempty:
         return empty
+    floor = sequence_count_floor(nonempty, min_count, max_length)
+    if floor > max_patterns:
+        raise ThresholdTooLow(
+            f"minimum count {min_count} over {n} sequences makes at least {floor:.3g} patterns of at most "
+            f"{max_length} items frequent (limit {max_patterns}); raise the threshold or shorten the patterns")
     patterns = PrefixSpan(minSupport=_fraction_for(min_count, n_nonempty), maxPatternLength=max_length,
                           sequenceCol="sequence").findFrequentSequentialPatterns(nonempty)
     return patterns.select(F.transform("sequence", lambda b: F.array_sort(b)).alias("sequence"),

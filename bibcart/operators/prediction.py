@@ -94,4 +94,5 @@ def rate_report_rows(rates: DataFrame, keys: list[str], level_code: str) -> Data
     vip = keys[-1]
     return rates.where(F.col("rate").isNotNull()).select(
         F.col(vip).alias("vip"), F.lit(level_code).alias("type"),
-        F.format_string("%.2f", F.col("rate").cast("decimal(20,10)")).alias("correct rate"))
+        # decimal rounding is half up; a scale-2 decimal prints with two decimals
+        F.round(F.col("rate").cast("decimal(20,10)"), 2).cast("decimal(12,2)").cast("string").alias("correct rate"))
