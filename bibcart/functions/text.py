@@ -35,8 +35,8 @@ def title_words(title: Column | str) -> Column:
     words. A null title gives null (no words).
     """
     t = F.col(title) if isinstance(title, str) else title
-    # translate maps "/" to " " and deletes the four other characters
-    spaced = F.translate(t, TITLE_DELETED_CHARS + TITLE_BREAK_CHAR, " ")
+    # translate maps the first character ("/") to " " and deletes the others
+    spaced = F.translate(t, TITLE_BREAK_CHAR + TITLE_DELETED_CHARS, " ")
     words = F.split(F.lower(spaced), " ")
     return F.filter(words, lambda w: (w != "") & (w != "-"))
 
