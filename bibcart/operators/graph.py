@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibcart.functions.text import clean_names
-from bibcart.session import checkpoint_dir
+from bibcart.session import stored
 
 
 def row_names(pubs: DataFrame) -> DataFrame:
@@ -76,59 +76,52 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select(F.greatest("x", "m").alias("u"), F.least("x", "m").alias("v")).distinct())
 
 
-def coauthor_components(pubs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components by alternating large-star and small-star steps
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Connected components of an edge list ``u, v`` by alternating large-star and small-star
+    steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 
-    Each round is a few joins and aggregations over the edge list and the
-    result is checkpointed, so lineage stays short. The rounds converge in
-    O(log^2 n); when an edge list no longer changes, every edge links a name
-    to its component's smallest name. Returns author, component, component_size.
+    Every round is a few joins and aggregations whose result is written to the shared
+    checkpoint folder. When the edge list no longer changes, each edge links a vertex to its
+    component's smallest vertex. Returns ``vertex, root`` for every vertex but the roots.
     """
-    spark = pubs.sparkSession
-    checkpoint_dir(spark)
-    vertices = row_names(pubs).select(F.explode("names").alias("author")).distinct()
-    edges = _star_edges(pubs).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    edges = edges.checkpoint()
-    previous = edges.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        size = nxt.count()
-        if size == previous and nxt.exceptAll(edges).limit(1).count() == 0:
-            edges = nxt
+    edges = stored(edges.where(F.col("u") != F.col("v"))
+                   .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
+    size = edges.count()
+    while size:
+        following = stored(_small_star(_large_star(edges)), "edges")
+        previous, size = size, following.count()
+        settled = size == previous and following.exceptAll(edges).isEmpty()
+        edges = following
+        if settled:
             break
-        edges, previous = nxt, size
-    else:
-        raise RuntimeError("connected components did not converge")
-    label = edges.groupBy(F.col("u").alias("author")).agg(F.min("v").alias("root"))
-    labelled = (vertices.join(label, "author", "left")
+    return edges.groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("root"))
+
+
+def coauthor_components(pubs: DataFrame) -> DataFrame:
+    """Connected components of the co-author graph: author, component (its smallest name), component_size."""
+    vertices = row_names(pubs).select(F.explode("names").alias("author")).distinct()
+    labelled = (vertices.join(component_roots(_star_edges(pubs)).withColumnRenamed("vertex", "author"), "author", "left")
                 .select("author", F.coalesce("root", "author").alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("author", "component", "component_size")
 
 
-def coauthor_hop_distance(pubs: DataFrame, source: str, max_hops: int = 1000) -> DataFrame:
-    """Breadth-first search over distinct co-author edges from ``source`` (exact name).
+def coauthor_hop_distance(pubs: DataFrame, source: str) -> DataFrame:
+    """Breadth-first search over shared rows from ``source`` (exact name): author, hops.
 
-    Each step joins the frontier with the adjacency list and drops names
-    already reached; the reached set is checkpointed every step.
+    Each step goes from the newly reached names to the rows that list them and on to the
+    names on those rows, so no co-author pairs are built. It ends when a step reaches nobody.
     """
-    spark = pubs.sparkSession
-    checkpoint_dir(spark)
-    edges = coauthor_pairs(pubs).distinct()
-    adjacency = edges.select(F.col("author_a").alias("src"), F.col("author_b").alias("dst")).unionByName(
-        edges.select(F.col("author_b").alias("src"), F.col("author_a").alias("dst"))).checkpoint()
-    names = row_names(pubs).select(F.explode("names").alias("author")).distinct()
-    start = names.where(F.col("author") == source.strip()).select("author", F.lit(0).alias("hops"))
-    reached = start.checkpoint()
-    frontier = reached
-    for hop in range(1, max_hops + 1):
-        step = (frontier.join(adjacency, frontier["author"] == adjacency["src"])
-                .select(F.col("dst").alias("author")).distinct()
-                .join(reached, "author", "left_anti")
-                .select("author", F.lit(hop).alias("hops"))).checkpoint()
-        if step.limit(1).count() == 0:
-            break
-        reached = reached.unionByName(step).checkpoint()
-        frontier = step
+    listed = stored(row_names(pubs).withColumn("row", F.monotonically_increasing_id())
+                    .select("row", F.explode("names").alias("author")), "listed")
+    frontier = (listed.where(F.col("author") == source.strip()).select("author").distinct()
+                .withColumn("hops", F.lit(0)))
+    reached = frontier = stored(frontier, "reached")
+    hop = 0
+    while not frontier.isEmpty():
+        hop += 1
+        rows = frontier.join(listed, "author").select("row").distinct()
+        frontier = stored(rows.join(listed, "row").select("author").distinct()
+                          .join(reached, "author", "left_anti").withColumn("hops", F.lit(hop)), "reached")
+        reached = reached.unionByName(frontier)
     return reached
