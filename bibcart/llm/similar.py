@@ -4,12 +4,15 @@
 2. *Prefix rows.* Shingles get one global order: rare ones first, by hash, then the common ones
    by frequency. Two sets with Jaccard similarity ``t`` must share a shingle among the first
    ``n - ceil(t * n) + 1`` of each, so only these are shuffled, and only shingles that two
-   classes share are kept. Any order gives the same links; this one keeps the lists short.
-3. *Groups.* In every list the members are compared with one hub. Linked classes form groups,
-   so a family of thousands of copies costs one comparison a member.
+   classes share are kept. Of the smaller set even the first ``n - ceil(2t / (1 + t) * n) + 1`` must
+   have one; rows among these are marked early. Any order gives the same links; this one keeps the lists short.
+3. *Groups.* In every list the members are compared with one hub, the set most of whose prefix is
+   shared. Edited copies share less with each other than with their original, and it is the original that this
+   picks. Linked classes form groups, so a family of thousands of copies costs one comparison a member.
 4. *Matrix.* Each group stores the union of its members' shingles as a bitmap. A class that
    shares a prefix shingle with another group is a query to it. The bitmap bounds its overlap with
-   every member, and only groups that can still qualify are opened and compared member by member.
+   every member, and only groups that can still qualify are opened and compared member by member, up to the
+   first link. Each list's largest group comes first; what it takes in need not be compared again.
 5. The links' connected components are the result.
 
 No candidate is dropped: a pair is skipped only if a bound proves it dissimilar or both
@@ -30,9 +33,11 @@ from bibcart.operators.graph import component_roots
 from bibcart.session import stored
 
 #: Size of the table of common shingles that every task gets: 12 bytes each, whatever the input.
-COMMON_SHINGLES = 200_000
+COMMON_SHINGLES = 500_000
 #: Shingles a task holds before it counts or sends them, and prefix rows in one bucket.
 HELD_SHINGLES, BUCKET_ROWS = 2_000_000, 600_000
+#: Members of a group, and queries to it, that meet in one cell.
+CELL_SETS = 1000
 
 
 def _set_key(members: np.ndarray) -> int:
@@ -53,7 +58,7 @@ def _profiles(width: int):
 
     def counted(pool: list) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(pool or [np.empty(0, np.uint64)]), return_counts=True)
-        often = counts >= 3
+        often = counts >= 2
         n = int(often.sum())
         return pa.RecordBatch.from_arrays(
             [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
@@ -84,7 +89,7 @@ def _profiles(width: int):
 
 
 def _prefix_rows(width: int, percent: int, buckets: int, common):
-    """The prefix shingles of every set, packed by bucket: shingle, set key and set size."""
+    """The prefix shingles of every set, packed by bucket: shingle, set key, and set size with a minus sign if not early."""
 
     def packed(pool: dict) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(x) for x, _ in pool.values()])
@@ -92,7 +97,10 @@ def _prefix_rows(width: int, percent: int, buckets: int, common):
             return
         found = np.concatenate([x for x, _ in pool.values()])
         keys = np.repeat(np.fromiter(pool, np.int64, len(pool)), sizes)
-        members = np.repeat(np.fromiter((n for _, n in pool.values()), np.int32, len(pool)), sizes)
+        n = np.fromiter((n for _, n in pool.values()), np.int32, len(pool))
+        early = n - (2 * percent * n.astype(np.int64) + 99 + percent) // (100 + percent) + 1
+        place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        members = np.where(place < np.repeat(early, sizes), np.repeat(n, sizes), -np.repeat(n, sizes)).astype(np.int32)
         bucket = (found % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         found, keys, members, bucket = found[order], keys[order], members[order], bucket[order]
@@ -150,46 +158,53 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _runs(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """Columns set_key, n (and label) sorted by shingle and size, and the bounds of each shingle's run."""
-    shingle, n = table.column("shingle").to_numpy(), table.column("n").to_numpy()
-    order = np.lexsort((n, shingle))
-    bounds = np.append(np.flatnonzero(np.diff(shingle[order], prepend=shingle[order][0] - 1 if len(order) else 0)), len(order))
-    return [table.column(c).to_numpy()[order] for c in table.column_names if c not in ("bucket", "shingle")], bounds
+    """Columns set_key, n, early (and label) sorted by shingle, size and key, and the bounds of each shingle's run."""
+    shingle, key, n = (table.column(c).to_numpy() for c in ("shingle", "set_key", "n"))
+    order = np.lexsort((key, np.abs(n), shingle))
+    bounds = np.append(np.flatnonzero(np.concatenate(([True], np.diff(shingle[order]) != 0)))[:len(order)], len(order))
+    rest = [table.column(c).to_numpy()[order] for c in table.column_names if c not in ("bucket", "shingle", "set_key", "n")]
+    return [key[order], np.abs(n[order]).astype(np.int64), n[order] > 0, *rest], bounds
 
 
 def _hub_pairs(percent: int):
-    """Pairs of each list's members with its hub, the member with the smallest key."""
+    """Pairs of each list's members with its hub."""
 
     def pairs(table: pa.Table) -> pa.Table:
-        (keys, n), bounds = _runs(table)
+        (keys, n, _), bounds = _runs(table)
+        _, at, rows = np.unique(keys, return_inverse=True, return_counts=True)
+        central = rows[at] / n
         lengths = np.diff(bounds)
         run = np.repeat(np.arange(len(lengths)), lengths)
-        order = np.lexsort((keys, run))
-        hub = np.repeat(order[bounds[:-1]], lengths)
-        fits = (keys != keys[hub]) & (100 * np.minimum(n, n[hub]).astype(np.int64) >= percent * np.maximum(n, n[hub]).astype(np.int64))
+        hub = np.repeat(np.lexsort((keys, -central, run))[bounds[:-1]], lengths)
+        fits = (keys != keys[hub]) & (100 * np.minimum(n, n[hub]) >= percent * np.maximum(n, n[hub]))
         found = np.unique(np.stack((keys[fits], keys[hub][fits])), axis=1)
         return pa.table({"a": pa.array(found[0]), "b": pa.array(found[1])})
 
     return pairs
 
 
-def _group_queries(percent: int):
-    """Queries ``a`` (a set) to ``b`` (another group) that share a shingle and can agree in size."""
+def _group_queries(percent: int, largest_only: bool):
+    """Queries ``a`` (a set) to ``b`` (another group, or only the list's largest) that share a shingle and can agree in size."""
 
-    def one_list(keys: np.ndarray, n: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
+    def one_list(keys: np.ndarray, n: np.ndarray, early: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
         """Rows are sorted by size. The most frequent group is queried as a whole, so a large family costs no pairs."""
         names, at, counts = np.unique(labels, return_inverse=True, return_counts=True)
         if len(names) < 2:
             return
-        main = at == np.argmax(counts)
-        inside, others = n[main], np.flatnonzero(~main)
-        least = -(-percent * n[others].astype(np.int64) // 100)
-        near = np.searchsorted(inside, least)
-        fits = (near < len(inside)) & (percent * inside[np.minimum(near, len(inside) - 1)].astype(np.int64) <= 100 * n[others].astype(np.int64))
-        yield np.stack((keys[others][fits], np.full(int(fits.sum()), names[np.argmax(counts)])))
-        keys, n, labels = keys[others], n[others].astype(np.int64), labels[others]
+        if counts.max() > 1:
+            main = at == np.argmax(counts)
+            others = np.flatnonzero(~main)
+            size = n[others]
+            smaller, larger = n[main & early], n[main]
+            below = np.searchsorted(smaller, size, side="right") > np.searchsorted(smaller, -(-percent * size // 100))
+            above = np.searchsorted(larger, 100 * size // percent, side="right") > np.searchsorted(larger, size)
+            fits = below | (above & early[others])
+            yield np.stack((keys[others][fits], np.full(int(fits.sum()), names[np.argmax(counts)])))
+            keys, n, early, labels = keys[others], size, early[others], labels[others]
+        if largest_only:
+            return
         ends = np.searchsorted(n, 100 * n // percent, side="right")
-        for i in range(len(keys) - 1):
+        for i in np.flatnonzero(early):
             near = slice(i + 1, ends[i])
             other = labels[near]
             if len(other):
@@ -197,10 +212,10 @@ def _group_queries(percent: int):
                 yield np.stack((ask, np.minimum(labels[i], other)))[:, labels[i] != other]
 
     def queries(table: pa.Table) -> pa.Table:
-        (keys, n, labels), bounds = _runs(table)
+        columns, bounds = _runs(table)
         found, held = [np.empty((2, 0), np.int64)], 0
         for start, end in zip(bounds[:-1], bounds[1:]):
-            for some in one_list(keys[start:end], n[start:end], labels[start:end]):
+            for some in one_list(*(column[start:end] for column in columns)):
                 found.append(some)
                 held += some.shape[1]
                 if held > 1_000_000:
@@ -213,8 +228,8 @@ def _group_queries(percent: int):
 
 
 def _bitmap(members: np.ndarray) -> np.ndarray:
-    """Two to four bits for each shingle of the set, at least 64."""
-    bits = max(64, 1 << int(2 * len(members) - 1).bit_length())
+    """Four to eight bits for each shingle of the set, at least 64."""
+    bits = max(64, 1 << int(4 * len(members) - 1).bit_length())
     marks = np.zeros(bits, bool)
     marks[(members >> np.uint64(20)) & np.uint64(bits - 1)] = True
     return np.packbits(marks)
@@ -296,6 +311,61 @@ def _links(width: int, percent: int):
     return scan
 
 
+def _opened(width: int, percent: int):
+    """Compare queries with the members of their groups that the bitmaps do not exclude, likeliest first, up to the first link."""
+
+    def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
+        hashes, groups, linked = WordHashes(), {}, []
+        rows = zip(*(members.column(c).to_pylist() for c in ("b", "part", "slice", "set_key", "n", "bitmap", "text")))
+        for b, part, piece, *member in rows:
+            groups.setdefault((b, part, piece), {}).setdefault(len(member[2]), []).append(member)
+        sets: dict[int, np.ndarray] = {}
+
+        def shingled(key: int, text: str) -> np.ndarray:
+            if key not in sets:
+                sets[key] = shingles(hashes.of(text.encode()), width)
+            return sets[key]
+
+        ready = {}
+        for b, part, piece, a, n, own, text in zip(*(queries.column(c).to_pylist() for c in ("b", "part", "slice", "a", "n", "own", "text"))):
+            key = b, part, piece
+            if key not in ready:
+                ready = {key: [(size, np.stack([np.frombuffer(x[2], np.uint8) for x in found]), np.array([x[1] for x in found]), found) for size, found in groups.get(key, {}).items()]}
+                sets.clear()
+            own, likely = np.frombuffer(own, np.uint8), []
+            for size, marks, sizes, found in ready[key]:
+                least = min(size, len(own))
+                folded = np.bitwise_or.reduce(marks.reshape(len(marks), -1, least), axis=1)
+                bound = n - np.bitwise_count(_folded(own, least) & ~folded).sum(axis=1, dtype=np.int64)
+                fits = (100 + percent) * np.minimum(bound, sizes) >= percent * (n + sizes)
+                likely += [(-int(bound[i]), i, found[i]) for i in np.flatnonzero(fits)]
+            for _, _, (other, _, _, other_text) in sorted(likely, key=lambda x: x[:2]):
+                both = np.sort(np.concatenate((shingled(a, text), shingled(other, other_text))))
+                shared = int((both[1:] == both[:-1]).sum())
+                if 100 * shared >= percent * (len(both) - shared):
+                    linked.append((a, other))
+                    break
+        return pa.table({"a": pa.array([a for a, _ in linked], pa.int64()), "b": pa.array([b for _, b in linked], pa.int64())})
+
+    return compare
+
+
+def _compared(opened: DataFrame, members: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links of queries ``a`` into groups ``b``. Large groups and groups with many queries are dealt over several cells."""
+    grid = (members.groupBy("b").agg((1 + F.floor(F.count("*") / CELL_SETS)).alias("parts"))
+            .join(opened.groupBy("b").agg((1 + F.floor(F.count("*") / CELL_SETS)).alias("slices")), "b"))
+    cells = 1 + opened.count() // CELL_SETS
+    cell = F.pmod(F.xxhash64("b", "part", "slice"), F.lit(cells)).alias("cell")
+    asked = (opened.join(grid, "b").join(sets.select(F.col("set_key").alias("a"), "n", F.col("bitmap").alias("own"), "text"), "a")
+             .withColumn("slice", F.pmod(F.xxhash64("a"), "slices")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select(cell, "b", "part", "slice", "a", "n", "own", "text"))
+    held = (members.join(grid, "b").join(sets, "set_key")
+            .withColumn("part", F.pmod(F.xxhash64("set_key"), "parts")).withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+            .select(cell, "b", "part", "slice", "set_key", "n", "bitmap", "text"))
+    return (asked.groupBy("cell").cogroup(held.groupBy("cell"))
+            .applyInArrow(lambda x, y: _opened(width, percent)(x.sort_by([("b", "ascending"), ("part", "ascending"), ("slice", "ascending")]), y), "a long, b long"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of set keys whose similarity reaches the threshold."""
     marks = sets.select("set_key", "n", "bitmap")
@@ -341,24 +411,24 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
 
     hubs = shared.groupBy("bucket").applyInArrow(_hub_pairs(percent), "a long, b long").distinct()
     links = stored(_linked(hubs, sets, width, percent), "links")
-    labels = stored(component_roots(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-                    .select(F.col("vertex").alias("set_key"), F.col("root").alias("label")), "groups")
-
-    def labelled(frame: DataFrame) -> DataFrame:
-        return frame.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-
-    queries = (labelled(shared).select("bucket", "shingle", "set_key", "n", "label")
-               .groupBy("bucket").applyInArrow(_group_queries(percent), "a long, b long").distinct())
-    unions = (labelled(sets.select("set_key", "bitmap")).select("label", "bitmap")
-              .mapInArrow(_unions, "label long, bitmap binary").repartition("label")
-              .mapInArrow(_unions, "label long, bitmap binary"))
-    opened = (queries.join(sets.select(F.col("set_key").alias("a"), "n", F.col("bitmap").alias("own")), "a")
-              .join(unions.withColumnRenamed("label", "b"), "b").select("a", "b", "n", "own", "bitmap")
-              .mapInArrow(_can_qualify(percent), "a long, b long").distinct())
-    members = labelled(sets.select("set_key")).select(F.col("label").alias("b"), F.col("set_key").alias("member"))
-    late = stored(_linked(opened.join(members, "b").select("a", F.col("member").alias("b")), sets, width, percent), "links")
-
-    roots = component_roots(links.union(late).toDF("u", "v")).select(F.col("vertex").alias("set_key"), "root")
+    for largest_only in (True, False):
+        labels = stored(component_roots(links.toDF("u", "v")).select(F.col("vertex").alias("set_key"), F.col("root").alias("label")), "groups")
+
+        def labelled(frame: DataFrame, labels: DataFrame = labels) -> DataFrame:
+            return frame.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+
+        queries = (labelled(shared).select("bucket", "shingle", "set_key", "n", "label")
+                   .groupBy("bucket").applyInArrow(_group_queries(percent, largest_only), "a long, b long").distinct())
+        unions = (labelled(sets.select("set_key", "bitmap")).select("label", "bitmap")
+                  .mapInArrow(_unions, "label long, bitmap binary").repartition("label")
+                  .mapInArrow(_unions, "label long, bitmap binary"))
+        opened = stored(queries.join(sets.select(F.col("set_key").alias("a"), "n", F.col("bitmap").alias("own")), "a")
+                        .join(unions.withColumnRenamed("label", "b"), "b").select("a", "b", "n", "own", "bitmap")
+                        .mapInArrow(_can_qualify(percent), "a long, b long").distinct(), "opened-groups")
+        members = labelled(sets.select("set_key")).select(F.col("label").alias("b"), "set_key")
+        links = links.union(stored(_compared(opened, members, sets, width, percent), "links"))
+
+    roots = component_roots(links.toDF("u", "v")).select(F.col("vertex").alias("set_key"), "root")
     grouped = classes.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = grouped.join(least, "root").select("set_key", "component_id")
