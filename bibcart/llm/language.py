@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 SEGMENT = 64
 HIDDEN = 8
 #: Documents of each language in the training sample, and characters taken from each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 1500, 320
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 1000, 480
 #: Segments that run side by side.
 LANES = 2048
 

@@ -9,6 +9,8 @@ It is trained with numpy on a bounded sample of labelled documents; every docume
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +130,13 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([hashed_terms(x).tobytes() for x in texts], pa.binary())], ["toxic", "terms"])
 
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = known.agg(F.avg("toxic")).first()[0]
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
+    # Few more documents than needed are ranked, so that a label's rows never meet in one task.
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    likely = [(F.col("toxic") == label) & (order < 1_000_000 * (1.2 * SAMPLE_DOCUMENTS + 100) / n) for label, n in counts.items()]
+    known = known.where(reduce(or_, likely, F.lit(False)))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(order, "doc_id"))
     picked = known.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS).select("doc_id", "toxic")
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text")
               .mapInArrow(terms, "toxic int, terms binary").toArrow())
