@@ -21,8 +21,10 @@ from xxhash import xxh3_64_intdigest
 #: Labelled documents of either label in the training sample, and sample documents that a term must occur in.
 SAMPLE_DOCUMENTS, LEAST_DOCUMENTS = 6000, 4
 STEM, FACTORS = 4, 4
+#: Steps of the training, over 200 documents each.
+STEPS = 600
 #: What each step takes off the size of every weight, so that terms that tell nothing end at 0.
-SHRINK = 0.25
+SHRINK = 0.4
 
 
 @dataclass
@@ -50,16 +52,19 @@ def _scores(weights, factors, bias, at, starts):
     return bias + np.add.reduceat(weights[at], starts) + pairs, sums
 
 
-def train(documents: list[np.ndarray], labels: np.ndarray, share: float, rounds: int = 8, seed: int = 1) -> FactorizationMachine:
-    """Fit to documents given as term hashes. ``share`` is the share of label 1 outside the sample."""
+def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 1) -> FactorizationMachine:
+    """Fit to documents given as term hashes. ``share`` is the share of label 1 outside the sample.
+
+    The first half of the steps finds the terms that tell something; only they get factors in the second half, so
+    that thousands of ordinary words add no noise to long documents.
+    """
     terms, counts = np.unique(np.concatenate([*documents, np.empty(0, np.uint64)]), return_counts=True)
     terms = terms[counts >= LEAST_DOCUMENTS]
     rng = np.random.default_rng(seed)
     n = len(terms) + 1  # the last row stands for no known term and stays 0
-    weights, factors = np.zeros(n), rng.standard_normal((n, FACTORS)) * 0.01
-    factors[-1] = 0
+    weights, factors = np.zeros(n), np.zeros((n, FACTORS))
     if not 0 < labels.mean() < 1:
-        return FactorizationMachine(terms, weights, factors * 0, 6.0 if len(labels) and labels[0] else -6.0)
+        return FactorizationMachine(terms, weights, factors, 6.0 if len(labels) and labels[0] else -6.0)
     rows = []
     for document in documents:
         at = np.searchsorted(terms, document)
@@ -69,26 +74,32 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, rounds:
     odds = np.log(share / (1 - share)) - np.log(sample / (1 - sample))
     bias, steps, steps_f = np.log(share / (1 - share)), np.full(n, 1e-2), np.full((n, FACTORS), 1e-2)
     importance = np.where(labels == 1, share / sample, (1 - share) / (1 - sample)) if abs(odds) > 1e-9 else np.ones(len(labels))
-    for k in range(rounds):
+    useful, step = np.zeros(n, bool), 0
+    while step < STEPS:
         for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 200)):
+            step += 1
+            if not useful.any() and step > STEPS // 2:
+                useful = weights != 0
+                factors[useful] = rng.standard_normal((int(useful.sum()), FACTORS)) * 0.1
             sizes = np.array([len(rows[i]) for i in part])
             at, starts = np.concatenate([rows[i] for i in part]), np.cumsum(sizes) - sizes
             raw, sums = _scores(weights, factors, bias, at, starts)
             error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[part]) * importance[part]
-            bias -= 0.02 * error.mean()
+            bias -= 0.3 * error.mean()
             each = np.repeat(error, sizes)
             slope = np.bincount(at, each, n)
             steps += slope * slope
             rate = 0.3 / np.sqrt(steps)
-            weights -= rate * slope
-            weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * SHRINK, 0)  # terms that tell nothing go to 0
-            mutual = each[:, None] * (np.repeat(sums, sizes, axis=0) - factors[at])
-            slope = np.stack([np.bincount(at, mutual[:, f], n) for f in range(FACTORS)], axis=1)
-            steps_f += slope * slope
-            rate = 0.03 / np.sqrt(steps_f)
-            factors -= rate * slope
-            factors = np.sign(factors) * np.maximum(np.abs(factors) - rate * SHRINK, 0)
-            weights[-1], factors[-1] = 0, 0
+            weights -= rate * slope * (useful if useful.any() else 1)
+            if not useful.any():  # terms that tell nothing go to 0
+                weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * SHRINK, 0)
+            weights[-1] = 0
+            if useful.any():
+                inner = useful[at]
+                mutual = (each[:, None] * (np.repeat(sums, sizes, axis=0) - factors[at]))[inner]
+                slope = np.stack([np.bincount(at[inner], mutual[:, f], n) for f in range(FACTORS)], axis=1) + 0.01 * factors
+                steps_f += slope * slope
+                factors -= 0.1 / np.sqrt(steps_f) * slope
     return FactorizationMachine(terms, weights, factors, float(bias))
 
 
