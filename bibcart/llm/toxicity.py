@@ -81,6 +81,7 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: i
             if not useful.any() and step > STEPS // 2:
                 useful = weights != 0
                 factors[useful] = rng.standard_normal((int(useful.sum()), FACTORS)) * 0.1
+                steps[:] = 1
             sizes = np.array([len(rows[i]) for i in part])
             at, starts = np.concatenate([rows[i] for i in part]), np.cumsum(sizes) - sizes
             raw, sums = _scores(weights, factors, bias, at, starts)
@@ -99,7 +100,7 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: i
                 mutual = (each[:, None] * (np.repeat(sums, sizes, axis=0) - factors[at]))[inner]
                 slope = np.stack([np.bincount(at[inner], mutual[:, f], n) for f in range(FACTORS)], axis=1) + 0.01 * factors
                 steps_f += slope * slope
-                factors -= 0.1 / np.sqrt(steps_f) * slope
+                factors -= 0.03 / np.sqrt(steps_f) * slope
     return FactorizationMachine(terms, weights, factors, float(bias))
 
 

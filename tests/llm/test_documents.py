@@ -124,8 +124,9 @@ def test_factorization_machine_learns_a_pair_of_terms():
     words = [[f"w{rng.randrange(40)}" for _ in range(5)] + [w for w in ("insult", "group") if rng.random() < 0.7] for _ in range(3000)]
     labels = np.array([int(("insult" in w) == ("group" in w)) for w in words])  # no sum of weights can tell this
     machine = toxicity.train([toxicity.hashed_terms(" ".join(w).encode()) for w in words], labels, labels.mean())
-    both, neither, insult, group = toxicity.probabilities(machine, [b"w1 insult group", b"w1", b"w1 insult", b"w1 group"])
-    assert min(both, neither) > 0.5 > max(insult, group)
+    found = toxicity.probabilities(machine, [b"w1 insult group", b"w1", b"w1 insult", b"w1 group"])
+    both, neither, insult, group = np.log(found / (1 - found))
+    assert both > 3 and both + neither > insult + group + 3  # equal for additive weights
 
 
 def test_suffix_tree_scores(spark):
