@@ -20,23 +20,22 @@ def row_names(pubs: DataFrame) -> DataFrame:
     return pubs.select(F.array_sort(F.array_distinct(clean_names("author"))).alias("names"))
 
 
-def coauthor_pairs(pubs: DataFrame) -> DataFrame:
-    """Every unordered pair of different names on a row, one row per (row, pair).
+def coauthor_pairs(pubs: DataFrame, *keep: str) -> DataFrame:
+    """Every unordered pair of different names on a row, one row per (row, pair), after the columns ``keep``.
 
-    Pairs are generated inside each row from its sorted name list (no shuffle,
-    no self-join); ``author_a < author_b`` by construction.
+    Pairs come from each row's sorted name list (no shuffle, no self-join): first each name with
+    those after it, then their pairs, so that no row ever holds all pairs of a long byline.
+    ``author_a < author_b`` by construction.
     """
-    names = row_names(pubs).where(F.size("names") >= 2)
-    pairs = F.flatten(F.transform(
-        "names",
-        lambda x, i: F.transform(F.slice("names", i + 2, F.size("names")),
-                                 lambda y: F.struct(x.alias("author_a"), y.alias("author_b")))))
-    return names.select(F.explode(pairs).alias("p")).select("p.author_a", "p.author_b")
+    names = F.array_sort(F.array_distinct(clean_names("author")))
+    firsts = pubs.select(*keep, names.alias("names")).select(*keep, "names", F.posexplode("names").alias("i", "author_a"))
+    return (firsts.select(*keep, "author_a", F.slice("names", F.col("i") + 2, F.size("names")).alias("others"))
+            .select(*keep, "author_a", F.explode("others").alias("author_b")))
 
 
-def coauthor_pair_counts(pubs: DataFrame) -> DataFrame:
-    """Weighted co-author edges: rows shared by each pair (partial aggregation before the shuffle)."""
-    return coauthor_pairs(pubs).groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("n_papers"))
+def coauthor_pair_counts(pubs: DataFrame, *by: str) -> DataFrame:
+    """Weighted co-author edges: rows shared by each pair, over all rows or for each value of ``by``."""
+    return coauthor_pairs(pubs, *by).groupBy(*by, "author_a", "author_b").agg(F.count(F.lit(1)).alias("n_papers"))
 
 
 def author_coauthor_degrees(pubs: DataFrame) -> DataFrame:

@@ -10,12 +10,15 @@ exactly ``count`` whatever the floating-point error.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibcart.session import stored
+
 
 def min_count_for(support: float, n_rows: int) -> int:
     """ceil(support x n_rows) without binary floating-point error (at least 1)."""
@@ -30,44 +33,8 @@ def _partitions(df: DataFrame) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
 
 
-# Largest number of frequent patterns a mining run may produce. When a
-# threshold certainly yields more, mining refuses up front with an
-# explanation instead of running out of memory.
-MAX_PATTERNS = 50_000_000
-
-
-class ThresholdTooLow(ValueError):
-    """The minimum count certainly makes more than ``MAX_PATTERNS`` patterns frequent."""
-
-
-def itemset_count_floor(data: DataFrame, min_count: int) -> float:
-    """A proven lower bound on the number of frequent itemsets (0 when none is cheap to state).
-
-    At a minimum count of 1 every non-empty subset of every basket is
-    frequent, so the largest basket alone gives 2^size - 1 itemsets.
-    """
-    if min_count > 1:
-        return 0.0
-    largest = data.agg(F.max(F.size("items"))).first()[0] or 0
-    return 2.0 ** largest - 1
-
-
-def sequence_count_floor(data: DataFrame, min_count: int, max_length: int) -> float:
-    """A proven lower bound on the number of frequent sequential patterns.
-
-    At a minimum count of 1, any set of up to ``max_length`` distinct items of
-    one sequence, each taken where it first occurs, is a distinct frequent
-    pattern: sum of C(d, j) for j <= max_length, d the sequence's distinct items.
-    """
-    if min_count > 1:
-        return 0.0
-    largest = data.agg(F.max(F.size(F.array_distinct(F.flatten("sequence"))))).first()[0] or 0
-    return float(sum(math.comb(largest, j) for j in range(1, max_length + 1)))
-
-
 def frequent_itemsets(baskets: DataFrame, min_count: int, items_col: str = "items",
-                      n_rows: int | None = None, num_partitions: int | None = None,
-                      max_patterns: int = MAX_PATTERNS) -> DataFrame:
+                      n_rows: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """Every itemset in at least ``min_count`` baskets: ``items`` (sorted), ``freq``.
 
     FP-growth (Han, Pei and Yin 2000) in its parallel form (PFP, Li et al.
@@ -79,11 +46,6 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, items_col: str = "item
     n = n_rows if n_rows is not None else data.count()
     if n == 0 or min_count > n:
         return data.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-    floor = itemset_count_floor(data, min_count)
-    if floor > max_patterns:
-        raise ThresholdTooLow(
-            f"minimum count {min_count} over {n} baskets makes at least {floor:.3g} itemsets frequent "
-            f"(limit {max_patterns}); raise the threshold")
     model = FPGrowth(itemsCol="items", minSupport=_fraction_for(min_count, n), minConfidence=1.0,
                      numPartitions=num_partitions or _partitions(data)).fit(data)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
@@ -95,7 +57,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float, n_rows: int) -
     For each itemset of two or more items and each of its items y, the
     antecedent is the itemset without y; its frequency comes from an equi-join
     on the sorted item list. ``confidence >= min_confidence`` is an inclusive
-    double comparison. Columns: antecedent, consequent, confidence, support.
+    double comparison. Columns: antecedent, consequent, confidence, support, freq (of the whole itemset).
     """
     big = itemsets.where(F.size("items") >= 2).select("items", F.col("freq").alias("freq_all"))
     split = big.select("freq_all", F.explode("items").alias("consequent"), "items").select(
@@ -104,19 +66,69 @@ def association_rules(itemsets: DataFrame, min_confidence: float, n_rows: int) -
     rules = split.join(ante, "antecedent").select(
         "antecedent", "consequent",
         (F.col("freq_all") / F.col("freq_ante")).alias("confidence"),
-        (F.col("freq_all") / F.lit(float(n_rows))).alias("support"))
+        (F.col("freq_all") / F.lit(float(n_rows))).alias("support"), F.col("freq_all").alias("freq"))
     return rules.where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
-def itemset_sweep(baskets: DataFrame, supports, items_col: str = "items") -> DataFrame:
+def item_counts(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Single items in at least ``min_count`` baskets, in the form of itemsets: items, freq."""
+    return (baskets.select(F.explode(F.array_distinct("items")).alias("item")).groupBy("item")
+            .agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+            .select(F.array("item").alias("items"), "freq"))
+
+
+def _set_counts(sets: DataFrame, held: DataFrame) -> DataFrame:
+    """Count the baskets that hold each set (``items``), starting from those with its rarest item."""
+    wanted = sets.select("items", F.explode("items").alias("item")).join(held.select("item", "freq").distinct(), "item")
+    rarest = wanted.groupBy("items").agg(F.min(F.struct("freq", "item")).alias("r")).select("items", F.col("r.item").alias("item"))
+    found = rarest.join(held.select("basket", "item"), "item").select("basket", "items", F.explode("items").alias("item"))
+    return (found.join(held.select("basket", "item"), ["basket", "item"]).groupBy("items", "basket").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") == F.size("items")).groupBy("items").agg(F.count(F.lit(1)).alias("freq")))
+
+
+def rule_item_pairs(baskets: DataFrame, min_count: int, min_confidence: float) -> DataFrame:
+    """Ordered pairs (trigger, item) of different items that occur together in some association rule.
+
+    A frequent set carries a rule if its count reaches ``min_confidence`` times the smallest count among
+    its subsets with one item less. The pairs are found level by level without listing every
+    frequent itemset: only sets that carry no rule are extended by one more item. The count of such a
+    set is below ``min_confidence`` times its subsets' counts, so it falls at every level and the
+    search soon ends, also where all subsets of long baskets are frequent.
+    """
+    rows = stored(baskets.select(F.monotonically_increasing_id().alias("basket"), F.array_distinct("items").alias("items")), "baskets")
+    single = item_counts(rows, min_count).select(F.col("items")[0].alias("item"), "freq")
+    held = stored(rows.select("basket", F.explode("items").alias("item")).join(single, "item"), "basket-items")
+    other = held.select("basket", F.col("item").alias("more"), F.col("freq").alias("freq_more"))
+    pairs = (held.join(other, "basket").where(F.col("item") < F.col("more")).groupBy("item", "more")
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("freq", "freq_more")).alias("least")).where(F.col("n") >= min_count))
+    level = stored(pairs.select(F.array("item", "more").alias("items"), (F.col("n") >= F.lit(float(min_confidence)) * F.col("least")).alias("rule")), "level")
+    carrying = [level.where("rule").select("items")]
+    while not (unsettled := level.where("not rule").select("items")).isEmpty():
+        inside = (unsettled.select("items", F.explode("items").alias("item"), F.size("items").alias("n")).join(held, "item")
+                  .groupBy("items", "basket").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("n")).where("found = n"))
+        larger = (inside.join(other, "basket").where(~F.array_contains("items", F.col("more")))
+                  .select("basket", F.array_sort(F.array_append("items", F.col("more"))).alias("items")).distinct()
+                  .groupBy("items").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count))
+        larger = stored(larger, "larger-sets")
+        parts = larger.select(F.col("items").alias("whole"), "n", F.explode("items").alias("x")).select("whole", "n", F.array_remove("whole", F.col("x")).alias("items"))
+        counts = _set_counts(parts.select("items").distinct(), held)
+        level = stored(parts.join(counts, "items").groupBy("whole").agg(F.first("n").alias("n"), F.min("freq").alias("least"))
+                       .select(F.col("whole").alias("items"), (F.col("n") >= F.lit(float(min_confidence)) * F.col("least")).alias("rule")), "level")
+        carrying.append(level.where("rule").select("items"))
+    sets = reduce(DataFrame.unionByName, carrying)
+    return (sets.select("items", F.explode("items").alias("trigger")).select("trigger", F.explode("items").alias("item"))
+            .where(F.col("trigger") != F.col("item")).distinct())
+
+
+def itemset_sweep(baskets: DataFrame, supports, items_col: str = "items", least: int = 1) -> DataFrame:
     """Frequent itemsets at several supports from one mining run at the lowest.
 
     An itemset belongs to threshold ``s`` when ``freq >= ceil(s x N)``; each
-    mined row is exploded to the thresholds it meets. Columns: min_support,
-    items, freq.
+    mined row is exploded to the thresholds it meets. ``least`` is the smallest count that
+    is asked for at any support. Columns: min_support, items, freq.
     """
     n = baskets.count()
-    counts = {float(s): min_count_for(s, n) for s in supports}
+    counts = {float(s): max(least, min_count_for(s, n)) for s in supports}
     lowest = min(counts.values())
     mined = frequent_itemsets(baskets, lowest, items_col, n_rows=n)
     table = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(c).alias("c")) for s, c in counts.items()])
@@ -133,7 +145,7 @@ def count_sweep(mined: DataFrame, counts) -> DataFrame:
 
 def sequential_patterns(sequences: DataFrame, min_count: int, max_length: int = 10,
                         sequence_col: str = "sequence", n_rows: int | None = None,
-                        keep_repeats: bool = False, max_patterns: int = MAX_PATTERNS) -> DataFrame:
+                        keep_repeats: bool = False) -> DataFrame:
     """Frequent sequential patterns (PrefixSpan, Pei et al. 2001) in at least ``min_count`` sequences.
 
     A pattern is a list of itemsets with at most ``max_length`` items in total;
@@ -155,11 +167,6 @@ def sequential_patterns(sequences: DataFrame, min_count: int, max_length: int =
     n_nonempty = nonempty.count()
     if n_nonempty == 0 or min_count > n_nonempty:
         return empty
-    floor = sequence_count_floor(nonempty, min_count, max_length)
-    if floor > max_patterns:
-        raise ThresholdTooLow(
-            f"minimum count {min_count} over {n} sequences makes at least {floor:.3g} patterns of at most "
-            f"{max_length} items frequent (limit {max_patterns}); raise the threshold or shorten the patterns")
     patterns = PrefixSpan(minSupport=_fraction_for(min_count, n_nonempty), maxPatternLength=max_length,
                           sequenceCol="sequence").findFrequentSequentialPatterns(nonempty)
     return patterns.select(F.transform("sequence", lambda b: F.array_sort(b)).alias("sequence"),

@@ -147,6 +147,11 @@ def coauthor_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     return graph.coauthor_pair_counts(read_publications(spark, root, ["author"]))
 
 
+def coauthor_pair_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The co-author graph's weighted edges for each publication year."""
+    return graph.coauthor_pair_counts(read_publications(spark, root, ["year", "author"]).where("year is not null"), "year")
+
+
 def author_coauthor_degrees(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_coauthor_degrees(read_publications(spark, root, ["author"]))
 

@@ -197,12 +197,10 @@ class Holdout:
 def _rule_predictions(h: Holdout, min_support: float, min_confidence: float):
     baskets = h.baskets.select("items").checkpoint()
     n = baskets.count()
-    itemsets = mining.frequent_itemsets(baskets, mining.min_count_for(min_support, n), n_rows=n).checkpoint()
-    rules = mining.association_rules(itemsets, min_confidence, n)
-    pairs = prediction.pattern_item_pairs(rules.select(F.concat("antecedent", F.array("consequent")).alias("items")))
+    least = mining.min_count_for(min_support, n)
+    pairs = mining.rule_item_pairs(baskets, least, min_confidence)
     cands = prediction.candidates(h.train, ["customer_id"], pairs)
-    popular = mining.popular_items(itemsets)
-    return cands, popular
+    return cands, mining.popular_items(mining.item_counts(baskets, least))
 
 
 def rule_candidates(spark: SparkSession, root: str, min_support: float = HOLDOUT_SUPPORT,

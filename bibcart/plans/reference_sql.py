@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-TABLES = ("publications", "stop_words", "purchase_lines", "lookup_requests", "dump_lines", "trade_text_lines")
+TABLES = ("publications", "stop_words", "purchase_lines", "lookup_requests", "lookup_answer_log", "dump_lines", "trade_text_lines")
 
 
 def available() -> list[str]:

@@ -68,8 +68,7 @@ def single_item_support_sweep(spark: SparkSession, root: str, counts=SINGLE_ITEM
         mined = mining.frequent_itemsets(baskets, min(counts), n_rows=n).checkpoint()
         out.append(mining.count_sweep(mined, counts).select(F.lit(level).alias("level"), "min_count", "items", "freq"))
         if level in SINGLE_ITEM_RULE_LEVELS:
-            rules = mining.association_rules(mined, SINGLE_ITEM_RULE_CONFIDENCE, n).withColumn(
-                "freq", (F.col("support") * F.lit(n)).cast("bigint"))
+            rules = mining.association_rules(mined, SINGLE_ITEM_RULE_CONFIDENCE, n)
             rules_out.append(mining.count_sweep(rules, counts).select(
                 F.lit(level).alias("level"), "min_count", "antecedent", "consequent", "confidence"))
     result = out[0].unionByName(out[1]).unionByName(out[2])
@@ -94,36 +93,37 @@ def single_item_sequence_sweep(spark: SparkSession, root: str, counts=SINGLE_ITE
     return out[0].unionByName(out[1]).unionByName(out[2])
 
 
-def _support_sweep_itemsets(lines: DataFrame, level: str, supports) -> DataFrame:
+def _support_sweep_itemsets(lines: DataFrame, level: str, supports, least: int = 1) -> DataFrame:
     baskets = _baskets(lines, "baskets", level).select("items").checkpoint()
-    return mining.itemset_sweep(baskets, supports).select(F.lit(level).alias("level"), "min_support", "items", "freq")
+    return mining.itemset_sweep(baskets, supports, least=least).select(F.lit(level).alias("level"), "min_support", "items", "freq")
 
 
-def customer_basket_support_sweep(spark: SparkSession, root: str, supports=CUSTOMER_SUPPORTS, levels=LEVELS) -> DataFrame:
+def shared_basket_support_sweep(spark: SparkSession, root: str, supports=CUSTOMER_SUPPORTS, levels=LEVELS) -> DataFrame:
+    """Itemsets that at least two customers share, at six minimum supports for each item level."""
     checkpoint_dir(spark)
     lines = read_trade_text_lines(spark, root)
-    parts = [_support_sweep_itemsets(lines, level, supports) for level in levels]
+    parts = [_support_sweep_itemsets(lines, level, supports, least=2) for level in levels]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
 
 
-def _sequence_sweep(lines: DataFrame, level: str, supports, max_length: int = 10) -> DataFrame:
+def _sequence_sweep(lines: DataFrame, level: str, supports, max_length: int = 10, least: int = 1) -> DataFrame:
     seqs = _sequences(lines, "sequences", level).select("sequence").checkpoint()
     n = seqs.count()
-    counts = {float(s): mining.min_count_for(s, n) for s in supports}
+    counts = {float(s): max(least, mining.min_count_for(s, n)) for s in supports}
     mined = mining.sequential_patterns(seqs, min(counts.values()), max_length, n_rows=n)
     table = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(c).alias("c")) for s, c in counts.items()])
     return mined.select(F.explode(F.filter(table, lambda t: F.col("freq") >= t["c"])).alias("t"), "sequence", "freq") \
         .select(F.lit(level).alias("level"), F.col("t.s").alias("min_support"), "sequence", "freq")
 
 
-def customer_sequence_support_sweep(spark: SparkSession, root: str, supports=CUSTOMER_SUPPORTS,
-                                    levels=LEVELS) -> DataFrame:
+def shared_sequence_support_sweep(spark: SparkSession, root: str, supports=CUSTOMER_SUPPORTS, levels=LEVELS) -> DataFrame:
+    """Sequential patterns that at least two customers share, at six minimum supports for each item level."""
     checkpoint_dir(spark)
     lines = read_trade_text_lines(spark, root)
-    parts = [_sequence_sweep(lines, level, supports) for level in levels]
+    parts = [_sequence_sweep(lines, level, supports, least=2) for level in levels]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -153,11 +153,10 @@ def rule_hit_rates(spark: SparkSession, root: str, level: str, csv_path: str | N
     lines = read_trade_text_lines(spark, root)
     baskets = _baskets(lines, "baskets", level).select("items").checkpoint()
     n = baskets.count()
-    itemsets = mining.frequent_itemsets(baskets, mining.min_count_for(min_support, n), n_rows=n).checkpoint()
-    rules = mining.association_rules(itemsets, min_confidence, n)
-    pairs = prediction.pattern_item_pairs(rules.select(F.concat("antecedent", F.array("consequent")).alias("items")))
+    least = mining.min_count_for(min_support, n)
+    pairs = mining.rule_item_pairs(baskets, least, min_confidence)
     cands = prediction.candidates(_train(lines, "baskets_train", level, False), KEYS, pairs)
-    return _score(spark, lines, cands, mining.popular_items(itemsets), level, "baskets_test", False, csv_path)
+    return _score(spark, lines, cands, mining.popular_items(mining.item_counts(baskets, least)), level, "baskets_test", False, csv_path)
 
 
 def sequence_hit_rates(spark: SparkSession, root: str, level: str, csv_path: str | None = None,

@@ -24,14 +24,15 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
     """Read a table as a file stream.
 
     A table stored as a single file is picked out of its folder with a glob
-    filter, since a file stream source watches folders.
+    filter, since a file stream source watches folders. Spark tells which it is, on any file system.
     """
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    schema, files = table.schema, table.inputFiles()
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if [os.path.basename(file) for file in files] != [os.path.basename(path)]:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 

@@ -192,12 +192,6 @@ def test_sweep_equals_separate_runs(spark):
         assert one == _brute_itemsets(baskets, mining.min_count_for(s, len(baskets)))
 
 
-def test_threshold_too_low_refuses(spark):
-    df = spark.createDataFrame([([str(i) for i in range(40)],)], "items array<string>")
-    with pytest.raises(mining.ThresholdTooLow):
-        mining.frequent_itemsets(df, 1)
-
-
 def test_backfill_and_hit_rate(spark):
     keys = ["customer_id"]
     cands = spark.createDataFrame([(1, "b")], "customer_id long, item string")
@@ -275,3 +269,11 @@ def test_components_chain(spark):
     rows = [(str(i), [f"n{i:02d}", f"n{i + 1:02d}"], "t", 2000, "u") for i in range(12)] + [("x", ["solo"], "t", 2000, "u")]
     got = {r["author"]: (r["component"], r["component_size"]) for r in graph.coauthor_components(pubs(spark, rows)).collect()}
     assert got["n12"] == ("n00", 13) and got["solo"] == ("solo", 1)
+
+
+def test_entities_beyond_unicode_stay_as_written(spark):
+    from bibcart.functions.entities import decode_html_entities
+    texts = ["&#99999999; &uuml;", "&#1114112;", "&#1114111;", "&#x110000;", "&#x10FFFF;", "&#xFFFFFFFFF;", "&#65;&#x41;", "&#0000000065;"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.t for r in rows.select("i", decode_html_entities("t").alias("t")).orderBy("i").collect()]
+    assert found == ["&#99999999; \u00fc", "&#1114112;", "\U0010ffff", "&#x110000;", "\U0010ffff", "&#xFFFFFFFFF;", "AA", "A"]
