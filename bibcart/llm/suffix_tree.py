@@ -25,7 +25,7 @@ DEPTH = 4
 #: The 63 most frequent bytes have a symbol each (six bits); the rest share the last one.
 SYMBOLS, BITS = 64, 6
 #: Share of all positions that a context needs; at most 1 / LEAST_SHARE contexts of a length can have it.
-LEAST_SHARE = 1e-5
+LEAST_SHARE = 2e-6
 #: Characters of text in one block.
 BLOCK_CHARACTERS = 16_000_000
 END = b"\n"
