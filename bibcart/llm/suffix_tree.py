@@ -1,17 +1,19 @@
-"""Language-model scores from a probabilistic suffix tree over characters, and word frequencies.
+"""Language-model scores from a probabilistic suffix tree over words.
 
-The tree keeps variable-length contexts of up to ``DEPTH`` symbols. A context stays only if it is
-frequent enough and its next-symbol distribution diverges from that of its longest proper suffix by more than
-it costs to describe; distributions are smoothed with the suffix's (Witten-Bell). A text is scored
-symbol by symbol with the longest context that was kept.
+The tree's contexts are the last words before a token, up to ``DEPTH`` of them. A context's next-word distribution
+is smoothed with that of its longest proper suffix, down to add-one word frequencies. A context stays in the tree if its
+distribution diverges usefully from the suffix's: it must raise the likelihood of the training tokens after it, each
+predicted without itself. A text is scored token by token with the longest context that stayed.
 
-Word counts come from all training documents. Their number grows with the corpus, so nobody gets all of
-them: each block of documents asks for its own distinct words, and words are counted in buckets by hash.
+The tree grows with the corpus, so nobody gets all of it. Documents are dealt over blocks. Level by level, each block
+asks for the sums over the corpus of its own distinct runs of words: first their counts, then the
+gains of their contexts. Runs are summed in buckets by hash, one row for each block that has them, so a
+frequent word or run costs no more than a rare one. Only contexts that occur twice are followed to the next level.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,148 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from bibcart.llm.words import MULTIPLIER, mixed
 from bibcart.session import stored
 
-DEPTH = 4
-#: The 63 most frequent bytes have a symbol each (six bits); the rest share the last one.
-SYMBOLS, BITS = 64, 6
-#: Share of all positions that a context needs; at most 1 / LEAST_SHARE contexts of a length can have it.
-LEAST_SHARE = 2e-6
+DEPTH = 2
+#: Share of the suffix's distribution in a smoothed one.
+SUFFIX_SHARE = 0.5
 #: Characters of text in one block.
 BLOCK_CHARACTERS = 16_000_000
-END = b"\n"
 END_WORD = np.uint64(0)
 
-
-@dataclass
-class SuffixTree:
-    """``context`` gives the state of each run of DEPTH symbols, ``logs`` (states * SYMBOLS) the log10 probabilities of the next symbol."""
-
-    symbol: np.ndarray
-    rest: np.ndarray
-    contexts: list[np.ndarray]
-    logs: np.ndarray
-
-    def states(self) -> np.ndarray:
-        """State of the longest kept suffix for every run of DEPTH symbols; longer contexts overwrite shorter ones."""
-        table = np.zeros((SYMBOLS,) * DEPTH, np.int32)
-        first = 1
-        for length, codes in enumerate(self.contexts, start=1):
-            at = tuple((codes >> (BITS * (length - 1 - k))) & (SYMBOLS - 1) for k in range(length))
-            table[(slice(None),) * (DEPTH - length) + at] = np.arange(first, first + len(codes), dtype=np.int32)
-            first += len(codes)
-        return table.reshape(-1)
-
-
-def plain(text: bytes | None) -> bytes:
-    """The words in lower case joined by single blanks, between end marks."""
-    return END * DEPTH + b" ".join(text.lower().split() if text else []) + END
-
-
-def _codes(tree_symbol: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """Each run of DEPTH + 1 symbols as one number."""
-    symbols = tree_symbol[letters]
-    codes = symbols[:len(symbols) - DEPTH].copy()
-    for k in range(1, DEPTH + 1):
-        codes <<= BITS
-        codes |= symbols[k:len(symbols) - DEPTH + k]
-    return codes
-
-
-def _runs(symbol: np.ndarray, held_bytes: int = 8_000_000):
-    """Counts of all runs in the training texts; runs across two texts do not count."""
-    def counted(texts: list[bytes]) -> pa.RecordBatch:
-        sizes = np.array([len(x) for x in texts], np.int64)
-        codes = _codes(symbol, np.frombuffer(b"".join(texts), np.uint8)) if texts else np.empty(0, np.uint32)
-        inside = np.ones(len(codes), bool)
-        for k in range(1, DEPTH + 1):
-            ends = np.cumsum(sizes)[:-1] - k
-            inside[ends] = False
-        codes = np.sort(codes[inside])
-        starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))[:len(codes)]
-        return pa.RecordBatch.from_arrays([pa.array(codes[starts].astype(np.int64)), pa.array(np.diff(np.append(starts, len(codes))))], ["run", "seen"])
-
-    def scan(batches):
-        texts, held = [], 0
-        for batch in batches:
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                texts.append(plain(text))
-                held += len(texts[-1])
-                if held > held_bytes:
-                    yield counted(texts)
-                    texts, held = [], 0
-        yield counted(texts)
-
-    return scan
-
-
-def grow_tree(letters: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
-    """Build the tree from byte counts and, for each context length, counts of context-and-next runs."""
-    order = np.argsort(-letters, kind="stable")
-    symbol = np.full(256, SYMBOLS - 1, np.uint32)
-    symbol[order[:SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
-    rest = np.zeros(256)
-    others = order[SYMBOLS - 1:]
-    rest[others] = np.log10((letters[others] + 1) / (letters[others] + 1).sum())
-
-    def table(runs, seen):
-        contexts, at = np.unique(runs >> BITS, return_inverse=True)
-        found = np.zeros((len(contexts), SYMBOLS))
-        found[at, runs & (SYMBOLS - 1)] = seen
-        return contexts, found
-
-    _, total = table(*counts[0])
-    root = (total.sum(axis=0) + 1) / (total.sum() + SYMBOLS)
-    states, kept = [root], []
-    codes, smoothed = np.zeros(1, np.int64), root[None]  # of the next shorter contexts, kept or not
-    for length in range(1, DEPTH + 1):
-        contexts, found = table(*counts[length])
-        parent = smoothed[np.searchsorted(codes, contexts & ((1 << BITS * (length - 1)) - 1))] if len(contexts) else np.empty((0, SYMBOLS))
-        n, kinds = found.sum(axis=1, keepdims=True), (found > 0).sum(axis=1, keepdims=True)
-        own = (found + kinds * parent) / (n + kinds)
-        gain = (found * np.log(own / parent)).sum(axis=1)
-        diverges = gain > kinds[:, 0] * np.log(n[:, 0] + 1) / 2
-        kept.append(contexts[diverges])
-        states += list(own[diverges])
-        codes, smoothed = contexts, own
-    return SuffixTree(symbol, rest, kept, np.log10(np.concatenate(states)).astype(np.float32))
-
-
-def train_tree(texts: DataFrame, letters: np.ndarray) -> SuffixTree:
-    """Count all runs of the training texts (column ``text``) and grow the tree from those of frequent contexts."""
-    order = np.argsort(-letters, kind="stable")
-    symbol = np.full(256, SYMBOLS - 1, np.uint32)
-    symbol[order[:SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
-    runs = stored(texts.select("text").mapInArrow(_runs(symbol), "run long, seen long").groupBy("run").agg(F.sum("seen").alias("seen")), "symbol-runs")
-    least = LEAST_SHARE * (runs.agg(F.sum("seen")).first()[0] or 0)
-    counts = []
-    for length in range(DEPTH + 1):
-        shorter = runs.groupBy(F.col("run").bitwiseAND((1 << BITS * (length + 1)) - 1).alias("run")).agg(F.sum("seen").alias("seen"))
-        context = F.shiftright("run", BITS)
-        often = shorter.groupBy(context.alias("context")).agg(F.sum("seen").alias("all")).where(F.col("all") >= least)
-        found = shorter.withColumn("context", context).join(often, "context").select("run", "seen").toArrow()
-        counts.append((found.column("run").to_numpy(), found.column("seen").to_numpy()))
-    return grow_tree(letters, counts)
-
-
-def tree_scores(tree: SuffixTree, states: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """log10 probability of each text (given as by ``plain``), its end included."""
-    scores, start = np.zeros(len(texts)), 0
-    while start < len(texts):
-        end, held = start, 0
-        while end < len(texts) and (held < 1_000_000 or end == start):
-            held += len(texts[end])
-            end += 1
-        letters = np.frombuffer(b"".join(texts[start:end]), np.uint8)
-        codes = _codes(tree.symbol, letters)
-        logs = tree.logs[(states[codes >> np.uint32(BITS)].astype(np.int64) << BITS) + (codes & np.uint32(SYMBOLS - 1))].astype(np.float64)
-        logs += tree.rest[letters[DEPTH:]]
-        sizes = np.array([len(x) for x in texts[start:end]])
-        begins = np.cumsum(sizes) - sizes
-        sums = np.concatenate(([0], np.cumsum(logs)))
-        scores[start:end] = sums[begins + sizes - DEPTH] - sums[begins]
-        start = end
-    return scores
+ASKED = "level int, bucket int, block int, runs binary, sums binary"
+ANSWERED = "level int, bucket int, block int, sums binary, tokens long, kinds long"
 
 
 class _Words(dict):
@@ -169,105 +41,159 @@ class _Words(dict):
         return number
 
 
-def _numbered(texts: list[bytes | None]) -> tuple[_Words, list[np.ndarray]]:
-    """Distinct words of a block and each text as numbers of them."""
-    known = _Words()
-    return known, [np.fromiter(map(known.__getitem__, text.lower().split() if text else []), np.int32) for text in texts]
-
-
-def _hashes(words) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) | np.uint64(1)  # 0 is the end
-
-
-def _asked(buckets: int):
-    """A block's distinct words by bucket with their counts in its training documents, and its byte counts."""
-    def ask(table: pa.Table) -> pa.Table:
-        block = table.column("block")[0].as_py()
-        known, rows = _numbered(table.column("text").cast(pa.binary()).to_pylist())
-        training = table.column("training").to_pylist()
-        drawn = [row for row, used in zip(rows, training) if used]
-        counts = np.append(np.bincount(np.concatenate(drawn), minlength=len(known)) if drawn else np.zeros(len(known), np.int64), sum(training))
-        words = np.append(_hashes(known), END_WORD)
-        bucket = (words >> np.uint64(8)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(bucket[order]) > 0)))
-        ends = np.append(starts[1:], len(order))
-        letters = np.zeros(256, np.int64)
-        for text, used in zip(table.column("text").cast(pa.binary()).to_pylist(), training):
-            if used:
-                letters += np.bincount(np.frombuffer(plain(text)[DEPTH:], np.uint8), minlength=256)
-        return pa.table({
-            "bucket": pa.array([*bucket[order][starts].tolist(), -1], pa.int32()), "block": pa.array([block] * (len(starts) + 1), pa.int32()),
-            "words": pa.array([*(words[order[a:b]].tobytes() for a, b in zip(starts, ends)), b""], pa.binary()),
-            "counts": pa.array([*(counts[order[a:b]].tobytes() for a, b in zip(starts, ends)), letters.tobytes()], pa.binary())})
-
-    return ask
+class Block:
+    """The tokens of a block's texts (words, then one end each) and what the corpus answered about them.
 
+    Level ``k >= 0`` holds the counts of runs of k + 1 words, level ``-k`` the gains of contexts of k words.
+    """
 
-def _answered(table: pa.Table) -> pa.Table:
-    """The corpus counts of every word that a block asked for; the row without a block has the bucket's sums."""
-    words = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()])
-    _, at = np.unique(np.concatenate(words), return_inverse=True)
-    totals = np.bincount(at, counts).astype(np.int64)
-    each = np.split(totals[at], np.cumsum([len(x) for x in words])[:-1])
-    return pa.table({"block": pa.array([*table.column("block").to_pylist(), None], pa.int32()),
-                     "words": pa.array([*table.column("words").to_pylist(), None], pa.binary()),
-                     "counts": pa.array([*(x.tobytes() for x in each), None], pa.binary()),
-                     "tokens": pa.array([None] * len(words) + [int(totals.sum())], pa.int64()),
-                     "kinds": pa.array([None] * len(words) + [int((totals > 0).sum())], pa.int64())})
+    def __init__(self, texts: list[bytes | None], training: list[bool], answers: dict[int, np.ndarray], tokens: int, kinds: int):
+        known = _Words()
+        rows = [[known[word] for word in text.lower().split()] if text else [] for text in texts]
+        self.sizes = np.array([len(row) + 1 for row in rows], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        end = len(known)
+        numbers = np.fromiter((word for row in rows for word in (*row, end)), np.int32, int(self.sizes.sum()))
+        hashes = np.append(np.fromiter(map(xxh3_64_intdigest, known), np.uint64, end) | np.uint64(1), END_WORD)
+        self.training = np.repeat(np.array(training, bool), self.sizes)
+        self.asks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._walk(hashes, numbers, answers, tokens, kinds)
+
+    def _count(self, level: int, runs: np.ndarray, at: np.ndarray, training: np.ndarray) -> None:
+        self.asks[level] = runs, np.bincount(at[training], minlength=len(runs)).astype(np.int64)
+
+    def _walk(self, hashes: np.ndarray, numbers: np.ndarray, answers: dict[int, np.ndarray], tokens: int, kinds: int) -> None:
+        """Go down the tree as far as the corpus has answered; ``asks`` gets the sums that are missing."""
+        words = hashes[numbers]
+        runs, at = np.unique(hashes, return_inverse=True)
+        at = at[numbers]
+        if 0 in answers:
+            self.seen = answers[0][at]
+            seen = self.seen
+            chance = (seen + 1) / (tokens + kinds + 1)
+            self.base = np.log10(chance)
+            self.logs, unseen_chance = self.base.copy(), chance
+        else:
+            self._count(0, runs, at, self.training)
+        place = np.arange(len(words))  # tokens whose context of this length is followed
+        of_runs, counts = at, answers.get(0)
+        keys = words
+        for length in range(1, DEPTH + 1):
+            # A text's first token follows the end of another; longer contexts do not reach across it.
+            before = np.full(len(words), -1, np.int64)
+            before[place] = of_runs
+            before = np.concatenate((before[-1:], before[:-1]))
+            if length > 1:
+                before[self.starts] = -1
+            place = np.flatnonzero(before >= 0)
+            context = before[place]
+            if length > 1:
+                often = counts[context] >= 2
+                place, context = place[often], context[often]
+            longer = np.zeros_like(words)
+            longer[place] = mixed(keys[place - 1] * MULTIPLIER + words[place])
+            contexts, (runs, of_runs) = runs, np.unique(longer[place], return_inverse=True)
+            keys, training = longer, self.training[place]
+            if length not in answers:
+                self._count(length, runs, of_runs, training)
+                return
+            times, seen = counts[context], answers[length][of_runs]
+            suffix, unseen_suffix = chance[place], unseen_chance[place]
+            own = (1 - SUFFIX_SHARE) * seen / np.maximum(times, 1) + SUFFIX_SHARE * suffix
+            # The same without the token itself, for tokens that were counted.
+            unseen = np.where(training, (1 - SUFFIX_SHARE) * (seen - 1) / np.maximum(times - 1, 1) + SUFFIX_SHARE * unseen_suffix, own)
+            often = counts >= 2
+            if -length in answers:
+                kept = np.zeros(len(contexts), bool)
+                kept[often] = answers[-length] > 0
+                stays = kept[context]
+                self.logs[place[stays]] = np.log10(own[stays])
+            else:
+                gain = np.log(unseen[training] / unseen_suffix[training])
+                self.asks[-length] = contexts[often], np.bincount(context[training], gain, len(contexts))[often].astype(np.float32)
+            chance, unseen_chance = chance.copy(), unseen_chance.copy()
+            chance[place], unseen_chance[place] = own, unseen
+            counts = answers[length]
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.starts)
+
+
+def _kind(level: int) -> type:
+    return np.int64 if level >= 0 else np.float32
+
+
+def _answers(table: pa.Table | None) -> dict[int, np.ndarray]:
+    """The sums of each level in the order of the block's sorted runs."""
+    found: dict[int, list[bytes]] = {}
+    if table is not None:
+        for level, sums in zip(*(table.sort_by("bucket").column(c).to_pylist() for c in ("level", "sums"))):
+            found.setdefault(level, []).append(sums)
+    return {level: np.frombuffer(b"".join(sums), _kind(level)) for level, sums in found.items()}
+
+
+def _slices(block: int, asks: dict[int, tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[tuple]:
+    """Sorted runs cut into buckets by their highest bits; a level without runs has one empty slice."""
+    for level, (runs, sums) in asks.items():
+        bucket = ((runs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(bucket)) + 1
+        for a, b in zip([0, *starts], [*starts, len(runs)]):
+            yield level, int(bucket[a]) if b else 0, block, runs[a:b].tobytes(), sums[a:b].tobytes()
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    """Sums over the corpus for every run that a block asked for; the row without a block has the bucket's totals."""
+    level, bucket = table.column("level")[0].as_py(), table.column("bucket")[0].as_py()
+    runs = [np.frombuffer(x, np.uint64) for x in table.column("runs").to_pylist()]
+    sums = np.concatenate([np.frombuffer(x, _kind(level)) for x in table.column("sums").to_pylist()])
+    _, at = np.unique(np.concatenate(runs), return_inverse=True)
+    totals = np.bincount(at, sums).astype(_kind(level))
+    each = np.split(totals[at], np.cumsum([len(x) for x in runs])[:-1])
+    n = len(runs)
+    return pa.table({"level": pa.array([level] * (n + 1), pa.int32()), "bucket": pa.array([bucket] * (n + 1), pa.int32()),
+                     "block": pa.array([*table.column("block").to_pylist(), None], pa.int32()),
+                     "sums": pa.array([*(x.tobytes() for x in each), None], pa.binary()),
+                     "tokens": pa.array([None] * n + [int(totals.sum())], pa.int64()),
+                     "kinds": pa.array([None] * n + [int((totals > 0).sum())], pa.int64())})
 
 
 def score_documents(docs: DataFrame, training: str) -> DataFrame:
-    """Score every document with models learned from the documents that the SQL condition ``training`` selects.
+    """Score every document with a tree grown from the documents that the SQL condition ``training`` selects.
 
     Takes ``doc_id, text`` (null: empty). Returns doc_id, held_out, n_tokens (words and one end),
     n_known (tokens that occur in training), train_tokens, base_score (add-one word frequencies) and
     score (the suffix tree), both log10 probabilities of the whole text.
     """
-    spark = docs.sparkSession
-    used = F.coalesce(F.expr(training), F.lit(True))
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARACTERS
-    rows = (docs.select("doc_id", "text", used.alias("training"))
-            .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")))
-    asked = stored(rows.groupBy("block").applyInArrow(_asked(blocks), "bucket int, block int, words binary, counts binary"), "asked-words")
-    letters = np.zeros(256, np.int64)
-    for row in asked.where("bucket < 0").select("counts").toLocalIterator():
-        letters += np.frombuffer(row[0], np.int64)
-    answered = stored(asked.where("bucket >= 0").groupBy("bucket").applyInArrow(
-        _answered, "block int, words binary, counts binary, tokens long, kinds long"), "word-counts")
-    tokens, kinds = (x or 0 for x in answered.agg(F.sum("tokens"), F.sum("kinds")).first())
-    shared = spark.sparkContext.broadcast(train_tree(docs.where(used), letters))
-
-    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        tree, texts = shared.value, table.column("text").cast(pa.binary()).to_pylist()
-        known, numbers = _numbered(texts)
-        words = np.concatenate([np.frombuffer(x, np.uint64) for x in counts.column("words").to_pylist()] or [np.zeros(0, np.uint64)])
-        found = np.concatenate([np.frombuffer(x, np.int64) for x in counts.column("counts").to_pylist()] or [np.zeros(0, np.int64)])
-        order = np.argsort(words)
-        seen = found[order][np.searchsorted(words, np.append(_hashes(known), END_WORD), sorter=order)]
-        logs = np.log10((seen + 1) / (tokens + kinds + 1))
-        return pa.table({
-            "doc_id": table.column("doc_id"), "held_out": pa.array([not x for x in table.column("training").to_pylist()]),
-            "n_tokens": pa.array([len(x) + 1 for x in numbers], pa.int64()),
-            "n_known": pa.array([int((seen[x] > 0).sum() + (seen[-1] > 0)) for x in numbers], pa.int64()),
-            "train_tokens": pa.array([tokens] * len(texts), pa.int64()),
-            "base_score": pa.array([float(logs[x].sum() + logs[-1]) for x in numbers], pa.float64()),
-            "score": pa.array(tree_scores(tree, _states(shared), [plain(x) for x in texts]), pa.float64())})
+    rows = (docs.select("doc_id", "text", F.coalesce(F.expr(training), F.lit(True)).alias("training"))
+            .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).groupBy("block"))
+    tokens = kinds = 0
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (rows.groupBy("block").cogroup(answered.where("block is not null").select("block", "words", "counts").groupBy("block"))
-            .applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
-
-
-_TABLES: dict[int, np.ndarray] = {}
+    def read(table: pa.Table, answered: pa.Table | None) -> Block:
+        return Block(table.column("text").cast(pa.binary()).to_pylist(), table.column("training").to_pylist(), _answers(answered), tokens, kinds)
 
+    def ask(table: pa.Table, answered: pa.Table | None = None) -> pa.Table:
+        found = list(_slices(table.column("block")[0].as_py(), read(table, answered).asks, blocks))
+        kinds_of = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*found), kinds_of)], ["level", "bucket", "block", "runs", "sums"])
 
-def _states(shared) -> np.ndarray:
-    """The tree's state table, made once in each worker process."""
-    key = id(shared.value)
-    if key not in _TABLES:
-        _TABLES.clear()
-        _TABLES[key] = shared.value.states()
-    return _TABLES[key]
+    def score(table: pa.Table, answered: pa.Table) -> pa.Table:
+        block = read(table, answered)
+        return pa.table({
+            "doc_id": table.column("doc_id"), "held_out": pa.array([not x for x in table.column("training").to_pylist()]),
+            "n_tokens": pa.array(block.sizes), "n_known": pa.array(block.per_text((block.seen > 0).astype(np.int64))),
+            "train_tokens": pa.array(np.full(len(block.sizes), tokens)),
+            "base_score": pa.array(block.per_text(block.base)), "score": pa.array(block.per_text(block.logs))})
+
+    answers = None
+    for _ in range(DEPTH + 1):
+        asked = rows.applyInArrow(lambda table: ask(table), ASKED) if answers is None else rows.cogroup(answers.groupBy("block")).applyInArrow(ask, ASKED)
+        found = stored(asked.groupBy("level", "bucket").applyInArrow(_summed, ANSWERED), "run-sums")
+        if answers is None:
+            tokens, kinds = (x or 0 for x in found.where("level = 0").agg(F.sum("tokens"), F.sum("kinds")).first())
+        found = found.where("block is not null").select("level", "bucket", "block", "sums")
+        answers = found if answers is None else answers.union(found)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -129,18 +129,64 @@ def test_factorization_machine_learns_a_pair_of_terms():
     assert both > 3 and both + neither > insult + group + 3  # equal for additive weights
 
 
-def test_suffix_tree_scores(spark):
+def tree_scores(rows, training):
+    """The suffix tree's score of every text, from plain counters."""
+    counts, gains = Counter(), Counter()
+
+    def runs(row):
+        """Each token with its contexts of one and two words; a text's first token follows an end."""
+        for i, word in enumerate(row):
+            yield word, [(row[i - 1] if i else None,)] + ([(row[i - 2] if i > 1 else None, row[i - 1])] if i else [])
+
+    for row in training:
+        for word, contexts in runs(row):
+            counts.update([(word,), *((*context, word) for context in contexts)])
+    total, kinds = (sum(f(n) for run, n in counts.items() if len(run) == 1) for f in (int, bool))
+
+    def chances(word, contexts, less):
+        """Smoothed probability in the root and each context; ``less`` occurrences of the token itself are left out."""
+        found = [(counts[word,] + 1) / (total + kinds + 1)]
+        for context in contexts:
+            if counts[context] < 2:
+                break
+            found.append((counts[(*context, word)] - less) / (counts[context] - less) / 2 + found[-1] / 2)
+        return found
+
+    for row in training:
+        for word, contexts in runs(row):
+            found = chances(word, contexts, 1)
+            for context, shorter, longer in zip(contexts, found, found[1:]):
+                gains[context] += np.log(longer / shorter)
+    for row in rows:
+        score = 0
+        for word, contexts in runs(row):
+            found = chances(word, contexts, 0)
+            stay = [k for k in range(1, len(found)) if gains[contexts[k - 1]] > 1e-6]
+            score += np.log10(found[max(stay, default=0)])
+        yield score
+
+
+def test_suffix_tree_scores(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BLOCK_CHARACTERS", 30_000)
     rng = random.Random(8)
-    texts = ODD + [" ".join("".join(rng.choices(["ka", "to", "mi"], k=3)) for _ in range(40)) for _ in range(200)]
+    follows = {w: rng.choices("abcdefghijklmnop", k=3) for w in "abcdefghijklmnop"}
+    texts = list(ODD)
+    for _ in range(200):
+        words = ["a"]
+        while len(words) < 40:
+            words.append(rng.choice(follows[words[-1]] if rng.random() < 0.8 else "abcdefghijklmnop"))
+        texts.append(" ".join(words))
     docs = documents(spark, texts)
     found = {r.doc_id: r for r in suffix_tree.score_documents(docs, "doc_id % 4 != 1").collect()}
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in texts]
-    counts = Counter(w for i, row in enumerate(words) if i % 4 != 1 for w in row)
+    training = [row for i, row in enumerate(words) if i % 4 != 1]
+    counts = Counter(w for row in training for w in row)
     total = sum(counts.values())
-    for i, row in enumerate(words):
+    for i, (row, score) in enumerate(zip(words, tree_scores(words, training))):
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in row)
-        assert found[i].base_score == pytest.approx(base) and found[i].score < 0
+        assert found[i].base_score == pytest.approx(base) and found[i].score == pytest.approx(score, rel=1e-6)
         assert (found[i].held_out, found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (
             i % 4 == 1, len(row), sum(counts[w] > 0 for w in row), total)
     held = [found[i] for i in range(len(ODD), len(texts)) if i % 4 == 1]
-    assert sum(r.score for r in held) > -0.4 * sum(len(texts[r.doc_id]) for r in held)
+    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
+    assert suffix_tree.score_documents(docs.limit(0), "true").count() == 0
