@@ -28,7 +28,7 @@ DEPTH = 2
 #: Share of the suffix's distribution in a smoothed one.
 SUFFIX_SHARE = 0.5
 #: Characters of text in one block.
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 6_000_000
 END_WORD = np.uint64(0)
 
 ASKED = "level int, bucket int, block int, runs binary, sums binary"
@@ -119,40 +119,49 @@ class Block:
         return np.add.reduceat(values, self.starts)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """First bytes of all values, then their second bytes and so on: small numbers then compress to little."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
 def _kind(level: int) -> type:
     return np.int64 if level >= 0 else np.float32
 
 
 def _answers(table: pa.Table | None) -> dict[int, np.ndarray]:
     """The sums of each level in the order of the block's sorted runs."""
-    found: dict[int, list[bytes]] = {}
+    found: dict[int, list[np.ndarray]] = {}
     if table is not None:
         for level, sums in zip(*(table.sort_by("bucket").column(c).to_pylist() for c in ("level", "sums"))):
-            found.setdefault(level, []).append(sums)
-    return {level: np.frombuffer(b"".join(sums), _kind(level)) for level, sums in found.items()}
+            found.setdefault(level, []).append(_unpacked(sums, _kind(level)))
+    return {level: np.concatenate(sums) for level, sums in found.items()}
 
 
 def _slices(block: int, asks: dict[int, tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[tuple]:
-    """Sorted runs cut into buckets by their highest bits; a level without runs has one empty slice."""
+    """Sorted runs, as differences, cut into buckets by their highest bits; a level without runs has one empty slice."""
     for level, (runs, sums) in asks.items():
         bucket = ((runs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(bucket)) + 1
         for a, b in zip([0, *starts], [*starts, len(runs)]):
-            yield level, int(bucket[a]) if b else 0, block, runs[a:b].tobytes(), sums[a:b].tobytes()
+            yield level, int(bucket[a]) if b else 0, block, _packed(np.diff(runs[a:b], prepend=np.uint64(0))), _packed(sums[a:b])
 
 
 def _summed(table: pa.Table) -> pa.Table:
     """Sums over the corpus for every run that a block asked for; the row without a block has the bucket's totals."""
     level, bucket = table.column("level")[0].as_py(), table.column("bucket")[0].as_py()
-    runs = [np.frombuffer(x, np.uint64) for x in table.column("runs").to_pylist()]
-    sums = np.concatenate([np.frombuffer(x, _kind(level)) for x in table.column("sums").to_pylist()])
+    runs = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table.column("runs").to_pylist()]
+    sums = np.concatenate([_unpacked(x, _kind(level)) for x in table.column("sums").to_pylist()])
     _, at = np.unique(np.concatenate(runs), return_inverse=True)
     totals = np.bincount(at, sums).astype(_kind(level))
     each = np.split(totals[at], np.cumsum([len(x) for x in runs])[:-1])
     n = len(runs)
     return pa.table({"level": pa.array([level] * (n + 1), pa.int32()), "bucket": pa.array([bucket] * (n + 1), pa.int32()),
                      "block": pa.array([*table.column("block").to_pylist(), None], pa.int32()),
-                     "sums": pa.array([*(x.tobytes() for x in each), None], pa.binary()),
+                     "sums": pa.array([*map(_packed, each), None], pa.binary()),
                      "tokens": pa.array([None] * n + [int(totals.sum())], pa.int64()),
                      "kinds": pa.array([None] * n + [int((totals > 0).sum())], pa.int64())})
 
@@ -166,6 +175,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARACTERS
+    buckets = 1 + blocks // 2
     rows = (docs.select("doc_id", "text", F.coalesce(F.expr(training), F.lit(True)).alias("training"))
             .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).groupBy("block"))
     tokens = kinds = 0
@@ -174,7 +184,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
         return Block(table.column("text").cast(pa.binary()).to_pylist(), table.column("training").to_pylist(), _answers(answered), tokens, kinds)
 
     def ask(table: pa.Table, answered: pa.Table | None = None) -> pa.Table:
-        found = list(_slices(table.column("block")[0].as_py(), read(table, answered).asks, blocks))
+        found = list(_slices(table.column("block")[0].as_py(), read(table, answered).asks, buckets))
         kinds_of = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*found), kinds_of)], ["level", "bucket", "block", "runs", "sums"])
 

@@ -190,3 +190,5 @@ def test_suffix_tree_scores(spark, monkeypatch):
     held = [found[i] for i in range(len(ODD), len(texts)) if i % 4 == 1]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert suffix_tree.score_documents(docs.limit(0), "true").count() == 0
+    blank = suffix_tree.score_documents(documents(spark, [None, ""]), "doc_id = 0").collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in blank] == [(1, 1, 1)] * 2
