@@ -28,7 +28,7 @@ DEPTH = 2
 #: Share of the suffix's distribution in a smoothed one.
 SUFFIX_SHARE = 0.5
 #: Characters of text in one block.
-BLOCK_CHARACTERS = 6_000_000
+BLOCK_CHARACTERS = 4_000_000
 END_WORD = np.uint64(0)
 
 ASKED = "level int, bucket int, block int, runs binary, sums binary"
@@ -57,6 +57,7 @@ class Block:
         hashes = np.append(np.fromiter(map(xxh3_64_intdigest, known), np.uint64, end) | np.uint64(1), END_WORD)
         self.training = np.repeat(np.array(training, bool), self.sizes)
         self.asks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        del rows, known
         self._walk(hashes, numbers, answers, tokens, kinds)
 
     def _count(self, level: int, runs: np.ndarray, at: np.ndarray, training: np.ndarray) -> None:
@@ -66,13 +67,13 @@ class Block:
         """Go down the tree as far as the corpus has answered; ``asks`` gets the sums that are missing."""
         words = hashes[numbers]
         runs, at = np.unique(hashes, return_inverse=True)
-        at = at[numbers]
+        at = at.astype(np.int32)[numbers]
         if 0 in answers:
             self.seen = answers[0][at]
             seen = self.seen
             chance = (seen + 1) / (tokens + kinds + 1)
             self.base = np.log10(chance)
-            self.logs, unseen_chance = self.base.copy(), chance
+            self.logs, unseen_chance = self.base.copy(), chance.copy()
         else:
             self._count(0, runs, at, self.training)
         place = np.arange(len(words))  # tokens whose context of this length is followed
@@ -80,7 +81,7 @@ class Block:
         keys = words
         for length in range(1, DEPTH + 1):
             # A text's first token follows the end of another; longer contexts do not reach across it.
-            before = np.full(len(words), -1, np.int64)
+            before = np.full(len(words), -1, np.int32)
             before[place] = of_runs
             before = np.concatenate((before[-1:], before[:-1]))
             if length > 1:
@@ -93,7 +94,8 @@ class Block:
             longer = np.zeros_like(words)
             longer[place] = mixed(keys[place - 1] * MULTIPLIER + words[place])
             contexts, (runs, of_runs) = runs, np.unique(longer[place], return_inverse=True)
-            keys, training = longer, self.training[place]
+            of_runs, keys, training = of_runs.astype(np.int32), longer, self.training[place]
+            del before
             if length not in answers:
                 self._count(length, runs, of_runs, training)
                 return
@@ -111,7 +113,6 @@ class Block:
             else:
                 gain = np.log(unseen[training] / unseen_suffix[training])
                 self.asks[-length] = contexts[often], np.bincount(context[training], gain, len(contexts))[often].astype(np.float32)
-            chance, unseen_chance = chance.copy(), unseen_chance.copy()
             chance[place], unseen_chance[place] = own, unseen
             counts = answers[length]
 
@@ -175,7 +176,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARACTERS
-    buckets = 1 + blocks // 2
+    buckets = 1 + blocks // 3
     rows = (docs.select("doc_id", "text", F.coalesce(F.expr(training), F.lit(True)).alias("training"))
             .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).groupBy("block"))
     tokens = kinds = 0
