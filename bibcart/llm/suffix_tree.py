@@ -13,6 +13,7 @@ frequent word or run costs no more than a rare one. Only contexts that occur twi
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,8 @@ DEPTH = 2
 SUFFIX_SHARE = 0.5
 #: Characters of text in one block.
 BLOCK_CHARACTERS = 4_000_000
-END_WORD = np.uint64(0)
+#: The end of a text, as a word that no text has, and its hash.
+END, END_HASH = b"\n", np.uint64(0)
 
 ASKED = "level int, bucket int, block int, runs binary, sums binary"
 ANSWERED = "level int, bucket int, block int, sums binary, tokens long, kinds long"
@@ -44,21 +46,24 @@ class _Words(dict):
 class Block:
     """The tokens of a block's texts (words, then one end each) and what the corpus answered about them.
 
-    Level ``k >= 0`` holds the counts of runs of k + 1 words, level ``-k`` the gains of contexts of k words.
+    Level ``k >= 0`` holds the counts of runs of k + 1 words, level ``-k`` the gains of contexts of k words (answered by their signs).
     """
 
     def __init__(self, texts: list[bytes | None], training: list[bool], answers: dict[int, np.ndarray], tokens: int, kinds: int):
-        known = _Words()
-        rows = [[known[word] for word in text.lower().split()] if text else [] for text in texts]
-        self.sizes = np.array([len(row) + 1 for row in rows], np.int64)
+        known, numbers, sizes = _Words({END: 0}), array("i"), []
+        for text in texts:
+            words = text.lower().split() if text else []
+            numbers.extend(map(known.__getitem__, words))
+            numbers.append(0)
+            sizes.append(len(words) + 1)
+        self.sizes = np.array(sizes, np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        end = len(known)
-        numbers = np.fromiter((word for row in rows for word in (*row, end)), np.int32, int(self.sizes.sum()))
-        hashes = np.append(np.fromiter(map(xxh3_64_intdigest, known), np.uint64, end) | np.uint64(1), END_WORD)
+        hashes = np.fromiter(map(xxh3_64_intdigest, known), np.uint64, len(known)) | np.uint64(1)
+        hashes[0] = END_HASH
         self.training = np.repeat(np.array(training, bool), self.sizes)
         self.asks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        del rows, known
-        self._walk(hashes, numbers, answers, tokens, kinds)
+        del known
+        self._walk(hashes, np.frombuffer(numbers, np.int32), answers, tokens, kinds)
 
     def _count(self, level: int, runs: np.ndarray, at: np.ndarray, training: np.ndarray) -> None:
         self.asks[level] = runs, np.bincount(at[training], minlength=len(runs)).astype(np.int64)
@@ -102,8 +107,8 @@ class Block:
             times, seen = counts[context], answers[length][of_runs]
             suffix, unseen_suffix = chance[place], unseen_chance[place]
             own = (1 - SUFFIX_SHARE) * seen / np.maximum(times, 1) + SUFFIX_SHARE * suffix
-            # The same without the token itself, for tokens that were counted.
-            unseen = np.where(training, (1 - SUFFIX_SHARE) * (seen - 1) / np.maximum(times - 1, 1) + SUFFIX_SHARE * unseen_suffix, own)
+            # The same without the token itself, for tokens that were counted; only gains need it.
+            unseen = own if -DEPTH in answers else np.where(training, (1 - SUFFIX_SHARE) * (seen - 1) / np.maximum(times - 1, 1) + SUFFIX_SHARE * unseen_suffix, own)
             often = counts >= 2
             if -length in answers:
                 kept = np.zeros(len(contexts), bool)
@@ -158,6 +163,8 @@ def _summed(table: pa.Table) -> pa.Table:
     sums = np.concatenate([_unpacked(x, _kind(level)) for x in table.column("sums").to_pylist()])
     _, at = np.unique(np.concatenate(runs), return_inverse=True)
     totals = np.bincount(at, sums).astype(_kind(level))
+    if level < 0:
+        totals = np.sign(totals)  # all that a block needs of a gain
     each = np.split(totals[at], np.cumsum([len(x) for x in runs])[:-1])
     n = len(runs)
     return pa.table({"level": pa.array([level] * (n + 1), pa.int32()), "bucket": pa.array([bucket] * (n + 1), pa.int32()),
