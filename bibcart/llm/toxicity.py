@@ -23,8 +23,9 @@ SAMPLE_DOCUMENTS, LEAST_DOCUMENTS = 6000, 4
 STEM, FACTORS = 4, 4
 #: Steps of the training, over 200 documents each.
 STEPS = 600
-#: What each step takes off the size of every weight, so that terms that tell nothing end at 0.
-SHRINK = 0.4
+#: What each step takes off the size of every term's summed slope, so that terms that tell nothing stay at 0. It counts
+#: times the variance of the label, as slopes do, so that rare toxic documents keep their terms.
+SHRINK = 1.6
 
 
 @dataclass
@@ -74,7 +75,8 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: i
     odds = np.log(share / (1 - share)) - np.log(sample / (1 - sample))
     bias, steps, steps_f = np.log(share / (1 - share)), np.full(n, 1e-2), np.full((n, FACTORS), 1e-2)
     importance = np.where(labels == 1, share / sample, (1 - share) / (1 - sample)) if abs(odds) > 1e-9 else np.ones(len(labels))
-    useful, step = np.zeros(n, bool), 0
+    variance = share * (1 - share)
+    useful, step, total = np.zeros(n, bool), 0, np.zeros(n)
     while step < STEPS:
         for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 200)):
             step += 1
@@ -91,9 +93,11 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: i
             slope = np.bincount(at, each, n)
             steps += slope * slope
             rate = 0.3 / np.sqrt(steps)
-            weights -= rate * slope * (useful if useful.any() else 1)
-            if not useful.any():  # terms that tell nothing go to 0
-                weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * SHRINK, 0)
+            if useful.any():
+                weights -= rate * slope * useful
+            else:  # the sum of all slopes counts, so that the noise of single steps brings no term in
+                total += slope
+                weights = -np.sign(total) * np.maximum(np.abs(total) - step * SHRINK * variance, 0) * rate
             weights[-1] = 0
             if useful.any():
                 inner = useful[at]

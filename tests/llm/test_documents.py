@@ -119,6 +119,18 @@ def test_language_and_toxicity_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.5) == toxic[r.doc_id] for r in found if r.doc_id >= 300]) > 0.95
 
 
+def test_toxic_terms_are_found_when_toxic_documents_are_rare():
+    rng = random.Random(9)
+    draw = lambda: [f"w{rng.randrange(400)}" for _ in range(30)]
+    insults = [f"{a}{b}rgface" for a in "bdfgk" for b in "aeio"]  # made-up insults, each in a twentieth of the toxic documents
+    words = [draw() for _ in range(3000)] + [draw() + [insults[i % 20]] for i in range(600)]
+    labels = np.array([0] * 3000 + [1] * 600)
+    machine = toxicity.train([toxicity.hashed_terms(" ".join(w).encode()) for w in words], labels, 0.01)
+    found = toxicity.probabilities(machine, [" ".join(draw() + [x]).encode() for x in insults * 5])
+    clean = toxicity.probabilities(machine, [" ".join(draw()).encode() for _ in range(500)])
+    assert np.mean(found >= 0.5) > 0.9 and np.mean(clean >= 0.5) < 0.01
+
+
 def test_factorization_machine_learns_a_pair_of_terms():
     rng = random.Random(6)
     words = [[f"w{rng.randrange(40)}" for _ in range(5)] + [w for w in ("insult", "group") if rng.random() < 0.7] for _ in range(3000)]
