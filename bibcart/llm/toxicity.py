@@ -21,8 +21,10 @@ from xxhash import xxh3_64_intdigest
 #: Labelled documents of either label in the training sample, and sample documents that a term must occur in.
 SAMPLE_DOCUMENTS, LEAST_DOCUMENTS = 6000, 4
 STEM, FACTORS = 4, 4
-#: Steps of the training, over 200 documents each.
-STEPS = 600
+#: Steps of each half of the training, over 200 documents each.
+STEPS = 300
+#: Standard deviations by which a pair of terms must exceed what the model explains; about one in 10^9 does so by chance.
+LEAST_EXCESS = 6
 #: What each step takes off the size of every term's summed slope, so that terms that tell nothing stay at 0. It counts
 #: times the variance of the label, as slopes do, so that rare toxic documents keep their terms.
 SHRINK = 1.6
@@ -53,11 +55,39 @@ def _scores(weights, factors, bias, at, starts):
     return bias + np.add.reduceat(weights[at], starts) + pairs, sums
 
 
+def _unexplained_pairs(rows: list[np.ndarray], errors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of terms whose documents are toxic more often than the model says, whatever either term tells alone.
+
+    ``errors`` are label minus probability. An excess of z deviations needs z * z toxic documents, so rarer terms are left out at once.
+    """
+    toxic = [row[:-1] for row, error in zip(rows, errors) if error > 0]
+    often = np.flatnonzero(np.bincount(np.concatenate(toxic), minlength=n) >= LEAST_EXCESS ** 2)
+    at = np.full(n, -1)
+    at[often] = np.arange(len(often))
+    has = np.zeros((len(often), len(rows)), bool)
+    for i, row in enumerate(rows):
+        inner = at[row]
+        has[inner[inner >= 0], i] = True
+    errors, found = errors.astype(np.float32), []
+    blocks = range(0, len(often), 1000)
+    for i in blocks:
+        left = has[i:i + 1000].astype(np.float32)
+        signed, squared = left * errors, left * errors ** 2
+        for j in blocks[i // 1000:]:
+            right = has[j:j + 1000].T.astype(np.float32)
+            excess = signed @ right
+            a, b = np.nonzero(excess > LEAST_EXCESS * np.sqrt(squared @ right) + 1e-3)
+            found.append(np.stack([a + i, b + j])[:, a + i < b + j])
+    pairs = np.concatenate([np.empty((2, 0), int), *found], axis=1)
+    return often[pairs[0]], often[pairs[1]]
+
+
 def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 1) -> FactorizationMachine:
     """Fit to documents given as term hashes. ``share`` is the share of label 1 outside the sample.
 
     The first half of the steps finds the terms that tell something; only they get factors in the second half, so
-    that thousands of ordinary words add no noise to long documents.
+    that thousands of ordinary words add no noise to long documents. Terms that tell something only as a pair have no
+    weight by then: they are found among the errors that remain, and the second half is repeated with them.
     """
     terms, counts = np.unique(np.concatenate([*documents, np.empty(0, np.uint64)]), return_counts=True)
     terms = terms[counts >= LEAST_DOCUMENTS]
@@ -71,40 +101,61 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: i
         at = np.searchsorted(terms, document)
         found = at[(at < len(terms)) & (terms[np.minimum(at, len(terms) - 1)] == document)] if len(terms) else at[:0]
         rows.append(np.append(found, n - 1))
-    sample = labels.mean()
-    odds = np.log(share / (1 - share)) - np.log(sample / (1 - sample))
-    bias, steps, steps_f = np.log(share / (1 - share)), np.full(n, 1e-2), np.full((n, FACTORS), 1e-2)
-    importance = np.where(labels == 1, share / sample, (1 - share) / (1 - sample)) if abs(odds) > 1e-9 else np.ones(len(labels))
-    variance = share * (1 - share)
-    useful, step, total = np.zeros(n, bool), 0, np.zeros(n)
-    while step < STEPS:
-        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 200)):
-            step += 1
-            if not useful.any() and step > STEPS // 2:
-                useful = weights != 0
-                factors[useful] = rng.standard_normal((int(useful.sum()), FACTORS)) * 0.1
-                steps[:] = 1
-            sizes = np.array([len(rows[i]) for i in part])
-            at, starts = np.concatenate([rows[i] for i in part]), np.cumsum(sizes) - sizes
-            raw, sums = _scores(weights, factors, bias, at, starts)
-            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[part]) * importance[part]
-            bias -= 0.3 * error.mean()
+    sample, variance = labels.mean(), share * (1 - share)
+    importance = np.where(labels == 1, share / sample, (1 - share) / (1 - sample))
+    bias = np.log(share / (1 - share))
+
+    def parts():
+        """Documents of each step: their numbers, term rows, and where these begin."""
+        step = 0
+        while step < STEPS:
+            for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 200)):
+                step += 1
+                sizes = np.array([len(rows[i]) for i in part])
+                yield step, part, np.concatenate([rows[i] for i in part]), np.cumsum(sizes) - sizes, sizes
+
+    def errors(part, at, starts):
+        raw, sums = _scores(weights, factors, bias, at, starts)
+        return (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[part]) * importance[part], sums
+
+    def paired():
+        """Terms of the pairs that the model does not explain yet."""
+        sizes = np.array([len(row) for row in rows])
+        error, _ = errors(np.arange(len(rows)), np.concatenate(rows), np.cumsum(sizes) - sizes)
+        chosen = np.zeros(n, bool)
+        chosen[np.concatenate(_unexplained_pairs(rows, -error, n))] = True
+        return chosen
+
+    steps, total = np.full(n, 1e-2), np.zeros(n)
+    for step, part, at, starts, sizes in parts():
+        error, _ = errors(part, at, starts)
+        bias -= 0.3 * error.mean() / variance
+        slope = np.bincount(at, np.repeat(error, sizes), n)
+        steps += slope * slope
+        total += slope  # the sum of all slopes counts, so that the noise of single steps brings no term in
+        weights = -np.sign(total) * np.maximum(np.abs(total) - step * SHRINK * variance, 0) * 0.3 / np.sqrt(steps)
+        weights[-1] = 0
+
+    useful = np.zeros(n, bool)
+    for added in (lambda: weights != 0, paired):
+        added = added() & ~useful
+        if not added.any():
+            continue
+        useful |= added
+        factors[added] = rng.standard_normal((int(added.sum()), FACTORS)) * 0.1
+        steps, steps_f = np.ones(n), np.full((n, FACTORS), 1e-2)
+        for _, part, at, starts, sizes in parts():
+            error, sums = errors(part, at, starts)
+            bias -= 0.3 * error.mean() / variance
             each = np.repeat(error, sizes)
-            slope = np.bincount(at, each, n)
+            slope = np.bincount(at, each, n) * useful
             steps += slope * slope
-            rate = 0.3 / np.sqrt(steps)
-            if useful.any():
-                weights -= rate * slope * useful
-            else:  # the sum of all slopes counts, so that the noise of single steps brings no term in
-                total += slope
-                weights = -np.sign(total) * np.maximum(np.abs(total) - step * SHRINK * variance, 0) * rate
-            weights[-1] = 0
-            if useful.any():
-                inner = useful[at]
-                mutual = (each[:, None] * (np.repeat(sums, sizes, axis=0) - factors[at]))[inner]
-                slope = np.stack([np.bincount(at[inner], mutual[:, f], n) for f in range(FACTORS)], axis=1) + 0.01 * factors
-                steps_f += slope * slope
-                factors -= 0.03 / np.sqrt(steps_f) * slope
+            weights -= 0.3 / np.sqrt(steps) * slope
+            inner = useful[at]
+            mutual = (each[:, None] * (np.repeat(sums, sizes, axis=0) - factors[at]))[inner]
+            slope = np.stack([np.bincount(at[inner], mutual[:, f], n) for f in range(FACTORS)], axis=1) + 0.01 * factors
+            steps_f += slope * slope
+            factors -= 0.03 / np.sqrt(steps_f) * slope
     return FactorizationMachine(terms, weights, factors, float(bias))
 
 

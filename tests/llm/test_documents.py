@@ -141,6 +141,15 @@ def test_factorization_machine_learns_a_pair_of_terms():
     assert both > 3 and both + neither > insult + group + 3  # equal for additive weights
 
 
+def test_pairs_are_learned_from_words_that_are_equally_frequent_under_both_labels():
+    rng = random.Random(7)
+    kinds = [x.split() for x in ("red crab", "blue toad", "red blue", "crab toad", "red toad", "crab blue", "red blue", "crab toad")]
+    texts = [" ".join([f"w{rng.randrange(200)}" for _ in range(20)] + kinds[i % 8]).encode() for i in range(4800)]
+    labels = np.array([int(i % 8 < 2) for i in range(4800)])  # each word is in half of the documents of either label
+    machine = toxicity.train([toxicity.hashed_terms(text) for text in texts[:4000]], labels[:4000], 0.25)
+    assert np.mean((toxicity.probabilities(machine, texts[4000:]) >= 0.5) == labels[4000:]) > 0.97
+
+
 def tree_scores(rows, training):
     """The suffix tree's score of every text, from plain counters."""
     counts, gains = Counter(), Counter()
