@@ -20,7 +20,9 @@ from xxhash import xxh3_64_intdigest
 
 #: Labelled documents of either label in the training sample, and sample documents that a term must occur in.
 SAMPLE_DOCUMENTS, LEAST_DOCUMENTS = 6000, 4
-STEM, FACTORS = 4, 4
+FACTORS = 4
+#: Characters of a word's stems: short ones gather more forms, long ones fewer unrelated words.
+STEMS = (4, 6)
 #: Steps of each half of the training, over 200 documents each.
 STEPS = 300
 #: Standard deviations by which a pair of terms must exceed what the model explains; about one in 10^9 does so by chance.
@@ -40,11 +42,16 @@ class FactorizationMachine:
     bias: float
 
 
+def _word_terms(word: bytes) -> set[int]:
+    """Hashes of a word and of its first letters."""
+    letters = word.decode(errors="replace")
+    return {xxh3_64_intdigest(word), *(xxh3_64_intdigest(letters[:size].encode(), 1) for size in STEMS)}
+
+
 def hashed_terms(text: bytes | None) -> np.ndarray:
     """Distinct hashes of a text's words and of their first letters."""
     words = set(text.lower().split()) if text else set()
-    stems = {word[:STEM] for word in words}
-    return np.array([*map(xxh3_64_intdigest, words), *(xxh3_64_intdigest(x, 1) for x in stems)], np.uint64)
+    return np.array(sorted(set().union(*map(_word_terms, words))), np.uint64)
 
 
 def _scores(weights, factors, bias, at, starts):
@@ -160,7 +167,7 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: i
 
 
 class _TermRows(dict):
-    """The model rows of a word and its stem, remembered for up to ``keep`` words."""
+    """The model rows of a word and its stems, remembered for up to ``keep`` words."""
 
     def __init__(self, machine: FactorizationMachine, keep: int = 600_000):
         super().__init__()
@@ -169,8 +176,7 @@ class _TermRows(dict):
         self.keep = keep
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
-        found = tuple(row for row in (self.rows.get(xxh3_64_intdigest(word)), self.rows.get(xxh3_64_intdigest(word[:STEM], 1)))
-                      if row is not None)
+        found = tuple(self.rows[term] for term in _word_terms(word) if term in self.rows)
         if len(self) >= self.keep:
             self.clear()
         self[word] = found

@@ -141,6 +141,12 @@ def test_factorization_machine_learns_a_pair_of_terms():
     assert both > 3 and both + neither > insult + group + 3  # equal for additive weights
 
 
+def test_stems_are_cut_by_characters_and_at_two_lengths():
+    terms = lambda text: set(toxicity.hashed_terms(text.encode()).tolist())
+    assert len(terms("réeuxal") & terms("réeuxon")) == 1 and not terms("réeuxal") & terms("réels")  # made-up words
+    assert len(terms("réeuxal") & terms("réeuxan")) == 2
+
+
 def test_pairs_are_learned_from_words_that_are_equally_frequent_under_both_labels():
     rng = random.Random(7)
     kinds = [x.split() for x in ("red crab", "blue toad", "red blue", "crab toad", "red toad", "crab blue", "red blue", "crab toad")]
