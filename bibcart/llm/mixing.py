@@ -4,7 +4,8 @@ Source weights are token shares raised to an exponent between 0 (all sources ali
 are). The exponent is found by bisection so that the mix reaches a target entropy, or as even as it can be while
 no source is repeated more than a limit. The weights are then realised under a token budget: each pass over a
 source is a fresh permutation of its documents, dealt in blocks, and the last pass ends where
-the source's budget does.
+the source's budget does. A first pass keeps the document that crosses the budget, so that no source vanishes for a
+long document; a repeated pass ends before it, which keeps the repetition limit.
 """
 
 from __future__ import annotations
@@ -89,12 +90,15 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 1.25, target_entrop
     so_far = Window.partitionBy("_source").orderBy("block")
     ends = (last.groupBy("_source", "block").agg(F.sum("_tokens").alias("size"), F.first("left").alias("left"))
             .withColumn("before", F.sum("size").over(so_far) - F.col("size"))
-            .where("before <= left AND before + size > left").groupBy("_source").agg(F.min("block").alias("block"), F.min_by("before", "block").alias("before")))
-    inside = Window.partitionBy("_source", "block").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+            .where("before < left AND before + size >= left").groupBy("_source").agg(F.min("block").alias("block"), F.min_by("before", "block").alias("before")))
+    inside = Window.partitionBy("_source", "block").orderBy("place")
+    earlier = F.coalesce(F.sum("_tokens").over(inside.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    upto = F.sum("_tokens").over(inside.rangeBetween(Window.unboundedPreceding, 0))
+    fits = F.when(F.col("pass") == 0, F.col("before") + earlier < F.col("left")).otherwise(F.col("before") + upto <= F.col("left"))
     cuts = (last.join(ends.withColumnsRenamed({"_source": "_end", "block": "_block"}),
                       F.col("_source").eqNullSafe(F.col("_end")) & (F.col("block") == F.col("_block")))
-            .withColumn("upto", F.col("before") + F.sum("_tokens").over(inside))
-            .groupBy("_source", "block").agg(F.max(F.when(F.col("upto") <= F.col("left"), F.col("place"))).alias("cut_place"))
+            .withColumn("fits", fits)
+            .groupBy("_source", "block").agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("cut_place"))
             .withColumnsRenamed({"_source": "_cut", "block": "cut_block"}))
     plan = stored(plan.join(cuts, F.col("_source").eqNullSafe(F.col("_cut")), "left").drop("_cut"), "mixing-plan")
 

@@ -98,6 +98,13 @@ def test_mixing_meets_the_repetition_limit_and_budgets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_a_source_of_one_long_document(spark):
+    rows = [(0, "a " * 5000, "long"), *((i, "a b c d", "short") for i in range(1, 500))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = Counter(r.source for r in mixing.mix_sources(docs).collect())
+    assert found["long"] == 1 and found["short"] >= 499
+
+
 def test_language_and_toxicity_on_held_out_documents(spark):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["schl", "ung", "ber", "ein"]}
