@@ -214,12 +214,14 @@ def _predictions(network, keep: list[str]):
 
 
 def train_on_documents(docs: DataFrame) -> Network:
-    """Train on ``text, lang`` of a bounded sample: the first documents of each language by a hash of the text."""
+    """Train on ``text, lang`` of a bounded sample: the first different texts of each language by a hash."""
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1))).cast("int") + 1
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))
-    sample = (labelled.select("lang", F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("piece"), F.xxhash64("text").alias("order"))
-              .withColumn("place", order).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    labelled = labelled.select("lang", F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("piece"), F.xxhash64("text").alias("order"))
+    # Copies count once. Only hashes are compared for that; the pieces of the chosen texts are fetched afterwards.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    chosen = labelled.select("lang", "order").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    sample = (labelled.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "place").agg(F.min("piece").alias("piece"))
               .orderBy("lang", "place").select("lang", "piece").toArrow())
     return train([x.encode() for x in sample.column("piece").to_pylist()], sample.column("lang").to_pylist())
 

@@ -105,6 +105,15 @@ def test_mixing_keeps_a_source_of_one_long_document(spark):
     assert found["long"] == 1 and found["short"] >= 499
 
 
+def test_language_sample_takes_each_text_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 50)
+    monkeypatch.setattr(language, "train", lambda texts, labels: seen.extend(zip(labels, texts)))
+    texts = [f"text {i}" for i in range(60) for _ in range(30)]
+    language.train_on_documents(documents(spark, texts, ["aa"] * 1800))
+    assert len(seen) == len(set(seen)) == 50
+
+
 def test_language_and_toxicity_on_held_out_documents(spark):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["schl", "ung", "ber", "ein"]}
