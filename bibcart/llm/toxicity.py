@@ -71,17 +71,17 @@ def _unexplained_pairs(rows: list[np.ndarray], errors: np.ndarray, n: int) -> tu
     often = np.flatnonzero(np.bincount(np.concatenate(toxic), minlength=n) >= LEAST_EXCESS ** 2)
     at = np.full(n, -1)
     at[often] = np.arange(len(often))
-    has = np.zeros((len(often), len(rows)), bool)
+    has = np.zeros((len(often), len(rows) // 8 + 1), np.uint8)  # a bit for each document
     for i, row in enumerate(rows):
         inner = at[row]
-        has[inner[inner >= 0], i] = True
+        has[inner[inner >= 0], i // 8] |= 128 >> i % 8
     errors, found = errors.astype(np.float32), []
     blocks = range(0, len(often), 1000)
     for i in blocks:
-        left = has[i:i + 1000].astype(np.float32)
+        left = np.unpackbits(has[i:i + 1000], axis=1, count=len(rows)).astype(np.float32)
         signed, squared = left * errors, left * errors ** 2
         for j in blocks[i // 1000:]:
-            right = has[j:j + 1000].T.astype(np.float32)
+            right = np.unpackbits(has[j:j + 1000], axis=1, count=len(rows)).astype(np.float32).T
             excess = signed @ right
             a, b = np.nonzero(excess > LEAST_EXCESS * np.sqrt(squared @ right) + 1e-3)
             found.append(np.stack([a + i, b + j])[:, a + i < b + j])
@@ -127,8 +127,10 @@ def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: i
 
     def paired():
         """Terms of the pairs that the model does not explain yet."""
-        sizes = np.array([len(row) for row in rows])
-        error, _ = errors(np.arange(len(rows)), np.concatenate(rows), np.cumsum(sizes) - sizes)
+        error = np.empty(len(rows))
+        for part in np.array_split(np.arange(len(rows)), len(rows) // 200 + 1):
+            sizes = np.array([len(rows[i]) for i in part])
+            error[part], _ = errors(part, np.concatenate([rows[i] for i in part]), np.cumsum(sizes) - sizes)
         chosen = np.zeros(n, bool)
         chosen[np.concatenate(_unexplained_pairs(rows, -error, n))] = True
         return chosen
