@@ -17,6 +17,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Folders that this process wrote its intermediate tables to.
+_written: set[str] = set()
+
+
 def build_session(master: str = "local[*]", app_name: str = "bibcart",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
@@ -66,4 +70,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written.add(path)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`stored` wrote in this process, once later tables have replaced it."""
+    files = table.inputFiles()
+    spark = table.sparkSession
+    for path in {path for path in _written if any(path in file for file in files)}:
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(hadoop_path, True)
+        _written.remove(path)
