@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibcart.llm import bpe, chat, language, mixing, nearest, rules, similar, suffix_tree, toxicity
+from bibcart.llm import alignment, bpe, chat, language, mixing, nearest, phrases, rank_queue, rules, similar, suffix_tree, toxicity
 from bibcart.sources.tables import read_table
 
 
@@ -73,3 +73,18 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn so that no source dominates and none is repeated much, in reading order of each pass."""
     docs = read_table(spark, root, "documents", ["doc_id", "source", "text"])
     return mixing.mix_sources(docs).drop("text")
+
+
+def byte_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and digests of every document's byte-level encoding and decoding."""
+    return rank_queue.text_digests(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    return alignment.alignment_digests(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those that occur at least 100 times."""
+    return phrases.find_collocations(read_table(spark, root, "documents", ["text", "lang"]))
