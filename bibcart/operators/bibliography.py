@@ -208,3 +208,35 @@ def clique_verdict(pubs: DataFrame, names: list[str], min_papers: int) -> DataFr
     """One row: the number of joint rows and ``YES`` when it reaches ``min_papers``."""
     n = pubs.select("author").where(_all_names_match(names)).agg(F.count(F.lit(1)).alias("n_papers"))
     return n.select("n_papers", F.when(F.col("n_papers") >= min_papers, "YES").otherwise("NO").alias("verdict"))
+
+
+# ---------------------------------------------------------------- profiles
+
+def _favourites(counts: DataFrame, value: str, k: int, name: str) -> DataFrame:
+    """The ``k`` most frequent values of each author as a list, cut before it is gathered."""
+    best = top_k_per_group(counts, ["author"], k, [F.desc("n"), F.asc(value)])
+    listed = F.array_sort(F.collect_list(F.struct("rank", value)))
+    return best.groupBy("author").agg(F.transform(listed, lambda x: x[value]).alias(name))
+
+
+def author_profiles(pubs: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
+    """Papers, active years, main venue, closest co-authors and favourite title words of every author.
+
+    Home pages are no papers. A row that repeats a name counts once for it. Ties go to the smaller text. Every count
+    is a row of its own until only ``k`` are left for each author, so long careers never meet in one row.
+    """
+    papers = pubs.where(F.coalesce(F.col("record_type") != "www", F.lit(True))).select(
+        F.array_distinct(clean_names("author")).alias("names"), "year", "venue", "title")
+    rows = papers.select(F.explode("names").alias("author"), "names", "year", "venue", "title")
+    count = F.count(F.lit(1)).alias("n")
+    span = rows.groupBy("author").agg(F.count(F.lit(1)).alias("n_papers"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    venues = (rows.where(F.col("venue").isNotNull()).groupBy("author", "venue").agg(count)
+              .groupBy("author").agg(F.min(F.struct(-F.col("n"), F.col("venue"))).alias("v")).select("author", F.col("v.venue").alias("main_venue")))
+    coauthors = (rows.select("author", F.explode("names").alias("coauthor")).where(F.col("author") != F.col("coauthor"))
+                 .groupBy("author", "coauthor").agg(count))
+    words = remove_stop_words(rows.select("author", F.explode(title_words("title")).alias("word")), stop_words).groupBy("author", "word").agg(count)
+    none = F.array().cast("array<string>")
+    return (span.join(venues, "author", "left").join(_favourites(coauthors, "coauthor", k, "coauthors"), "author", "left")
+            .join(_favourites(words, "word", k, "keywords"), "author", "left")
+            .select("author", "n_papers", "first_year", "last_year", "main_venue",
+                    F.coalesce("coauthors", none).alias("coauthors"), F.coalesce("keywords", none).alias("keywords")))

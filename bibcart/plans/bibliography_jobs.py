@@ -163,3 +163,14 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
 def coauthor_hop_distance(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     source = source if source is not None else most_prolific_author(spark, root)
     return graph.coauthor_hop_distance(read_publications(spark, root, ["author"]), source)
+
+
+def author_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """Every author's standing in the co-author network."""
+    return graph.author_centrality(read_publications(spark, root, ["author"]))
+
+
+def author_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every author for offline lookup."""
+    pubs = read_publications(spark, root, ["author", "record_type", "title", "venue", "year"])
+    return bib.author_profiles(pubs, read_stop_word_table(spark, root))

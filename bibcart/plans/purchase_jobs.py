@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bibcart.functions.text import strip_blanks
-from bibcart.operators import mining, prediction
+from bibcart.operators import mining, prediction, recommend
 from bibcart.operators import purchases as pl
 from bibcart.session import checkpoint_dir, work_path
 from bibcart.sources.sinks import write_hit_rate_csv, write_new_parquet
@@ -273,3 +273,12 @@ def mean_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     rules = prediction.mean_rate(purchase_rule_hit_rates(spark, root)).withColumn("method", F.lit("rules"))
     seqs = prediction.mean_rate(purchase_sequence_hit_rates(spark, root)).withColumn("method", F.lit("sequences"))
     return rules.unionByName(seqs).select("method", "n_customers", "mean_rate")
+
+
+def recommend_products(spark: SparkSession, root: str, companions_path: str | None = None) -> DataFrame:
+    """Ten products for each loyalty customer that go with their own; the table of companion products is stored for other uses."""
+    lines = read_purchase_lines(spark, root, ["line_id", "customer_id", "basket_id", "product_code"])
+    companions_path = companions_path or work_path(spark, "companion-products")
+    companions = recommend.companion_products(recommend.baskets_of(lines))
+    write_new_parquet(companions, companions_path)
+    return recommend.recommend_products(lines, spark.read.schema(companions.schema).parquet(companions_path))
