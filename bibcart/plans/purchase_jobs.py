@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bibcart.functions.text import strip_blanks
-from bibcart.operators import mining, prediction, recommend
+from bibcart.operators import mining, prediction, recommend, taste
 from bibcart.operators import purchases as pl
-from bibcart.session import checkpoint_dir, work_path
+from bibcart.session import checkpoint_dir, stored, work_path
 from bibcart.sources.sinks import write_hit_rate_csv, write_new_parquet
 from bibcart.sources.tables import read_purchase_lines
 
@@ -282,3 +282,35 @@ def recommend_products(spark: SparkSession, root: str, companions_path: str | No
     companions = recommend.companion_products(recommend.baskets_of(lines))
     write_new_parquet(companions, companions_path)
     return recommend.recommend_products(lines, spark.read.schema(companions.schema).parquet(companions_path))
+
+
+def learned_purchase_hit_rates(spark: SparkSession, root: str, model_path: str | None = None, report_path: str | None = None,
+                               train: bool = True) -> DataFrame:
+    """Score a trained recommendation model on every customer's held-out purchases.
+
+    The model is stored under ``model_path``; with ``train=False`` it is taken from there. ``report_path`` gets the mean rate beside that of
+    a baseline, which predicts the most popular products for everybody.
+    """
+    model_path, report_path = model_path or work_path(spark, "taste-model"), report_path or work_path(spark, "learned-hit-rates")
+    cols = ["line_id", "customer_id", "basket_id", "sold_at", "line_no", "product_code"]
+    lines = stored(pl.holdout_split(read_purchase_lines(spark, root, cols)).select(
+        "customer_id", "split", strip_blanks("product_code").alias("item")), "holdout")
+    if train:
+        taste.train_taste_model(lines.where(F.col("split") == "train"), model_path)
+    tests = lines.where(F.col("split") == "test")
+    sizes = tests.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    bought = tests.select("customer_id", "item").distinct()
+    predicted = stored(taste.predict_purchases(spark, model_path, sizes), "predicted")
+    lists = predicted.join(bought.withColumn("hit", F.lit(1)), ["customer_id", "item"], "left").groupBy("customer_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "item"))), lambda x: x["item"]).alias("predicted"), F.count("hit").alias("n_hits"))
+    popular = spark.read.parquet(f"{model_path}/products").select("item", "place")
+    plain = (bought.join(popular, "item").join(sizes, "customer_id").where(F.col("place") <= F.col("n"))
+             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_plain")))
+    rates = sizes.join(lists, "customer_id", "left").join(plain, "customer_id", "left").select(
+        "customer_id", F.coalesce("predicted", F.array().cast("array<string>")).alias("predicted"),
+        F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits"), F.col("n").alias("n_test"),
+        (100 * F.coalesce("n_hits", F.lit(0)) / F.col("n")).alias("rate"), (100 * F.coalesce("n_plain", F.lit(0)) / F.col("n")).alias("plain_rate"))
+    write_new_parquet(rates, f"{report_path}/rates")
+    saved = spark.read.schema(rates.schema).parquet(f"{report_path}/rates")
+    write_new_parquet(saved.agg(F.avg("rate").alias("mean_rate"), F.avg("plain_rate").alias("baseline_mean_rate")), f"{report_path}/means")
+    return saved.drop("plain_rate")
