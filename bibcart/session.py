@@ -83,4 +83,3 @@ def discard(table: DataFrame) -> None:
         hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(hadoop_path, True)
         _written.remove(path)
-    spark._jvm.System.gc()  # lets Spark's cleaner delete the shuffle files behind replaced tables
