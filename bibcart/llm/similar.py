@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibcart.llm.words import WordHashes, shingles
+from bibcart.llm.words import shingle_sets
 from bibcart.operators.graph import component_roots
 from bibcart.session import stored
 
@@ -66,11 +66,10 @@ def _profiles(width: int):
             ["doc_id", "n_shingles", "set_key", "shingle", "seen"])
 
     def scan(batches):
-        hashes, known, pool, held = WordHashes(), set(), [], 0
+        known, pool, held = set(), [], 0
         for batch, texts in _texts(batches):
             sizes, keys = np.zeros(len(texts), np.int64), []
-            for i, text in enumerate(texts):
-                members = shingles(hashes.of(text), width)
+            for i, members in enumerate(shingle_sets(texts, width)):
                 sizes[i] = len(members)
                 keys.append(_set_key(members) if len(members) else None)
                 if len(members) and keys[-1] not in known:
@@ -112,10 +111,9 @@ def _prefix_rows(width: int, percent: int, buckets: int, common):
 
     def scan(batches):
         values, ranks = common.value
-        hashes, pool, held = WordHashes(), {}, 0
+        pool, held = {}, 0
         for _, texts in _texts(batches):
-            for text in texts:
-                members = shingles(hashes.of(text), width)
+            for members in shingle_sets(texts, width):
                 n = len(members)
                 if not n or (key := _set_key(members)) in pool:
                     continue
@@ -251,11 +249,9 @@ def _marked(width: int):
     """Add the bitmap to each set's text; a text that isn't the set's (a repeated id) goes."""
 
     def scan(batches):
-        hashes = WordHashes()
         for batch, texts in _texts(batches):
             kept, marks = [], []
-            for i, (text, key) in enumerate(zip(texts, batch.column("set_key").to_pylist())):
-                members = shingles(hashes.of(text), width)
+            for i, (members, key) in enumerate(zip(shingle_sets(texts, width), batch.column("set_key").to_pylist())):
                 if len(members) and _set_key(members) == key:
                     kept.append(i)
                     marks.append(_bitmap(members).tobytes())
@@ -290,13 +286,13 @@ def _links(width: int, percent: int):
     """Exact comparison; the sets seen last are remembered, since a hub comes many times in a row."""
 
     def scan(batches):
-        hashes, recent = WordHashes(), {}
+        recent = {}
 
         def members(key, text):
             if key not in recent:
                 if len(recent) >= 64:
                     recent.pop(next(iter(recent)))
-                recent[key] = shingles(hashes.of(text), width)
+                recent[key], = shingle_sets([text], width)
             return recent[key]
 
         for batch in batches:
@@ -315,7 +311,7 @@ def _opened(width: int, percent: int):
     """Compare queries with the members of their groups that the bitmaps do not exclude, likeliest first, up to the first link."""
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
-        hashes, groups, linked = WordHashes(), {}, []
+        groups, linked = {}, []
         rows = zip(*(members.column(c).to_pylist() for c in ("b", "part", "slice", "set_key", "n", "bitmap", "text")))
         for b, part, piece, *member in rows:
             groups.setdefault((b, part, piece), {}).setdefault(len(member[2]), []).append(member)
@@ -323,7 +319,7 @@ def _opened(width: int, percent: int):
 
         def shingled(key: int, text: str) -> np.ndarray:
             if key not in sets:
-                sets[key] = shingles(hashes.of(text.encode()), width)
+                sets[key], = shingle_sets([text.encode()], width)
             return sets[key]
 
         ready = {}
