@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibcart.llm.columns import free_name
+
 #: Unicode white space, which separates words and is dropped.
 SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[^{SPACE}]+")
@@ -222,7 +224,7 @@ def _encoded(path: str, keep: list[str]):
                         [*(batch.column(c).slice(start + low, len(part)) for c in keep),
                          pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(gathered(ids, starts[all_rows], sizes[all_rows]))),
                          pa.array([" ".join(map(shown.__getitem__, x.tolist())) for x in part], pa.string())],
-                        [*keep, "ids", "decoded"])
+                        [*keep, free_name("ids", keep), free_name("decoded", keep)])
                 start = end
 
     return scan
@@ -232,12 +234,13 @@ def encode_documents(docs: DataFrame, keep: list[str], path: str | None = None)
     """Add ``ids array<int>`` and their decoding ``decoded`` to the columns ``keep`` of every document.
 
     ``path`` is the vocabulary file, by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR; executors must be able to read
-    it. A null or blank text has no ids and decodes to the empty string.
+    it. A null or blank text has no ids and decodes to the empty string. If ``keep`` has a column ``ids`` or ``decoded``, the
+    new one gets an underscore behind its name.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     return docs.select(*keep, *([] if "text" in keep else ["text"])).mapInArrow(
-        _encoded(path, keep), f"{fields}, ids array<int>, decoded string")
+        _encoded(path, keep), f"{fields}, {free_name('ids', keep)} array<int>, {free_name('decoded', keep)} string")
 
 
 def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibcart.llm.columns import free_name
+
 SEGMENT = 64
 HIDDEN = 8
 #: Documents of each language in the training sample, and characters taken from each.
@@ -193,6 +195,11 @@ def _blocks(texts: list[bytes], size: int = 2_000_000):
         yield start, len(texts)
 
 
+def names_of(keep: list[str]) -> tuple[str, str]:
+    """Names of the predicted language and its score beside the columns ``keep``."""
+    return free_name("lang_pred", keep), free_name("score", keep)
+
+
 def _predictions(network, keep: list[str]):
     def scan(batches):
         net = network.value
@@ -208,7 +215,7 @@ def _predictions(network, keep: list[str]):
                 for i, k in zip(at[start:end], best):
                     names[i] = net.languages[k]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(names), pa.array(scores)],
-                                             [*keep, "lang_pred", "score"])
+                                             [*keep, *names_of(keep)])
 
     return scan
 
@@ -230,9 +237,11 @@ def identify_languages(docs: DataFrame, network: Network, keep: list[str]) -> Da
     """Add lang_pred and score (the mean probability of that language, 0 to 1) to the columns ``keep``.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned.
+    If ``keep`` has a column of one of these names, the new one gets an underscore behind its name.
     """
+    lang_pred, score = names_of(keep)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     rows = docs.select(*keep, *([] if "text" in keep else ["text"]))
     if not network.languages:
-        return rows.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    return rows.mapInArrow(_predictions(docs.sparkSession.sparkContext.broadcast(network), keep), f"{fields}, lang_pred string, score double")
+        return rows.select(*keep, F.lit("und").alias(lang_pred), F.lit(0.0).alias(score))
+    return rows.mapInArrow(_predictions(docs.sparkSession.sparkContext.broadcast(network), keep), f"{fields}, {lang_pred} string, {score} double")

@@ -10,9 +10,10 @@ long document; a repeated pass ends before it, which keeps the repetition limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibcart.llm.columns import free_name
 from bibcart.session import stored
 
 #: Documents in one block of a permutation.
@@ -21,9 +22,9 @@ BLOCK_DOCUMENTS = 5000
 ROUNDS, HALVINGS = 6, 5
 
 
-def with_tokens(docs: DataFrame) -> DataFrame:
-    """Add ``_tokens``, the number of words; a null text has none."""
-    return docs.withColumn("_tokens", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
+def word_count(text: str) -> Column:
+    """Number of words in a column; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def _measures(sources: DataFrame, exponents: list[float]) -> DataFrame:
@@ -65,12 +66,12 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 1.25, target_entrop
     Takes ``doc_id, text, source`` and any other columns. The budget is ``budget_share`` times all tokens.
     Returns the input's columns with ``pass`` (0, 1, ...), ``block`` and ``place``; reading by these gives the permutations. A document
     of a source with a larger weight comes several times; a source above its weight loses the end of its
-    permutation. Null is a source of its own; sources without tokens are taken once.
+    permutation. Null is a source of its own; sources without tokens are taken once. If the input has a column ``pass``, ``block`` or
+    ``place``, the new one gets an underscore behind its name. An empty table gives no rows.
     """
     columns = docs.columns
     identity = ["doc_id"]
-    docs = with_tokens(docs)
-    slim = stored(docs.select("doc_id", "source", "_tokens"), "document-tokens")
+    slim = stored(docs.select("doc_id", "source", word_count("text").alias("_tokens")), "document-tokens")
     sources = slim.groupBy("source").agg(F.sum("_tokens").alias("tokens"), F.count(F.lit(1)).alias("documents"))
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     sources = stored(sources.withColumn("share", F.col("tokens") / F.lit(float(max(total, 1)))), "source-shares")
@@ -102,10 +103,12 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 1.25, target_entrop
             .withColumnsRenamed({"_source": "_cut", "block": "cut_block"}))
     plan = stored(plan.join(cuts, F.col("_source").eqNullSafe(F.col("_cut")), "left").drop("_cut"), "mixing-plan")
 
-    block, place = _permuted(identity, seed)
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    # The input's own columns go by their numbers meanwhile, so that none meets a column of the plan.
+    inputs = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)]
+    outputs = [F.col(f"_{i}").alias(c) for i, c in enumerate(columns)]
+    return (docs.select(*inputs, "doc_id", "source").join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes"))))
             .withColumn("block", block).withColumn("place", place)
             .where((F.col("pass") < F.col("passes")) | (F.col("block") < F.col("cut_block"))
                    | ((F.col("block") == F.col("cut_block")) & (F.col("place") <= F.col("cut_place"))))
-            .select(*columns, "pass", "block", "place"))
+            .select(*outputs, *(F.col(c).alias(free_name(c, columns)) for c in ("pass", "block", "place"))))

@@ -154,7 +154,8 @@ def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> tuple[Da
     path = work_path(spark, "phrase-shards")
     schema = "lang string, n_words long, words array<string>, places binary, shard int"
     (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-     .mapInArrow(_blocks(shards, BLOCK_BYTES), "shard int, lang string, n_words long, words array<string>, places binary").write.partitionBy("shard").parquet(path))
+     .mapInArrow(_blocks(shards, BLOCK_BYTES), "shard int, lang string, n_words long, words array<string>, places binary")
+     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
     blocks = spark.read.schema(schema).parquet(path)
 
     reached = np.full(CELLS, NEVER, np.uint8)

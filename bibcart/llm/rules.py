@@ -22,6 +22,8 @@ RULES = {
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 25 * n_words",
 }
+#: Columns that a ledger adds.
+MEASURED = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "failed"}
 #: Rules that reject a document, by policy version.
 POLICIES = {"base": ["few_words", "repeated_words"], "v1": list(RULES)}
 
@@ -53,13 +55,18 @@ def _repeated_words(words: Column) -> Column:
 
 
 def quality_ledger(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Measurements and the failure mask ``failed`` (bit k for the k-th rule) of every text; null has no words."""
-    body = F.btrim("text", F.lit(BLANKS))
-    lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
+    """Measurements and the failure mask ``failed`` (bit k for the k-th rule) of every text; null has no words.
+
+    A column of ``keep`` that is named like a measurement or the mask gives way to it.
+    """
+    keep = [c for c in keep if c.lower() not in MEASURED]
+    # The texts are read under a name of their own, as ``keep`` may hold them too.
+    body = F.btrim("_text", F.lit(BLANKS))
+    lines = F.filter(F.split("_text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
+    rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
     measured = rows.select(
         *keep, F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"[\x20\x09-\x0D]+")).alias("_words"),
-        lines.alias("_lines"), F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"))
+        lines.alias("_lines"), F.regexp_count("_text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"))
     measured = measured.select(
         *keep, F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         "n_symbols", F.size("_lines").cast("long").alias("n_lines"),

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from bibcart.llm.columns import free_name
+from bibcart.session import stored
+
 #: Labelled documents of either label in the training sample, and sample documents that a term must occur in.
 SAMPLE_DOCUMENTS, LEAST_DOCUMENTS = 6000, 4
 FACTORS = 4
@@ -27,6 +30,8 @@ STEMS = (4, 6)
 STEPS = 300
 #: Standard deviations by which a pair of terms must exceed what the model explains; about one in 10^9 does so by chance.
 LEAST_EXCESS = 6
+#: Terms whose pairs with as many others are tested at once.
+PAIRED_TERMS = 250
 #: What each step takes off the size of every term's summed slope, so that terms that tell nothing stay at 0. It counts
 #: times the variance of the label, as slopes do, so that rare toxic documents keep their terms.
 SHRINK = 1.6
@@ -67,8 +72,11 @@ def _unexplained_pairs(rows: list[np.ndarray], errors: np.ndarray, n: int) -> tu
 
     ``errors`` are label minus probability. An excess of z deviations needs z * z toxic documents, so rarer terms are left out at once.
     """
-    toxic = [row[:-1] for row, error in zip(rows, errors) if error > 0]
-    often = np.flatnonzero(np.bincount(np.concatenate(toxic), minlength=n) >= LEAST_EXCESS ** 2)
+    toxic = np.zeros(n, np.int32)
+    for row, error in zip(rows, errors):
+        if error > 0:
+            toxic[row[:-1]] += 1
+    often = np.flatnonzero(toxic >= LEAST_EXCESS ** 2)
     at = np.full(n, -1)
     at[often] = np.arange(len(often))
     has = np.zeros((len(often), len(rows) // 8 + 1), np.uint8)  # a bit for each document
@@ -76,12 +84,12 @@ def _unexplained_pairs(rows: list[np.ndarray], errors: np.ndarray, n: int) -> tu
         inner = at[row]
         has[inner[inner >= 0], i // 8] |= 128 >> i % 8
     errors, found = errors.astype(np.float32), []
-    blocks = range(0, len(often), 1000)
+    blocks = range(0, len(often), PAIRED_TERMS)
     for i in blocks:
-        left = np.unpackbits(has[i:i + 1000], axis=1, count=len(rows)).astype(np.float32)
+        left = np.unpackbits(has[i:i + PAIRED_TERMS], axis=1, count=len(rows)).astype(np.float32)
         signed, squared = left * errors, left * errors ** 2
-        for j in blocks[i // 1000:]:
-            right = np.unpackbits(has[j:j + 1000], axis=1, count=len(rows)).astype(np.float32).T
+        for j in blocks[i // PAIRED_TERMS:]:
+            right = np.unpackbits(has[j:j + PAIRED_TERMS], axis=1, count=len(rows)).astype(np.float32).T
             excess = signed @ right
             a, b = np.nonzero(excess > LEAST_EXCESS * np.sqrt(squared @ right) + 1e-3)
             found.append(np.stack([a + i, b + j])[:, a + i < b + j])
@@ -89,25 +97,32 @@ def _unexplained_pairs(rows: list[np.ndarray], errors: np.ndarray, n: int) -> tu
     return often[pairs[0]], often[pairs[1]]
 
 
+def _known_rows(terms: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """Places of a document's terms among the known ones, then the row that stands for no known term."""
+    at = np.searchsorted(terms, document)
+    found = at[terms[np.minimum(at, len(terms) - 1)] == document] if len(terms) else at[:0]
+    return np.append(found, len(terms)).astype(np.int32)
+
+
 def train(documents: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 1) -> FactorizationMachine:
-    """Fit to documents given as term hashes. ``share`` is the share of label 1 outside the sample.
+    """Fit to documents given as term hashes. ``share`` is the share of label 1 outside the sample."""
+    terms, counts = np.unique(np.concatenate([*documents, np.empty(0, np.uint64)]), return_counts=True)
+    terms = terms[counts >= LEAST_DOCUMENTS]
+    return _fitted(terms, [_known_rows(terms, document) for document in documents], labels, share, seed)
+
+
+def _fitted(terms: np.ndarray, rows: list[np.ndarray], labels: np.ndarray, share: float, seed: int = 1) -> FactorizationMachine:
+    """Fit to documents given as rows of known terms.
 
     The first half of the steps finds the terms that tell something; only they get factors in the second half, so
     that thousands of ordinary words add no noise to long documents. Terms that tell something only as a pair have no
     weight by then: they are found among the errors that remain, and the second half is repeated with them.
     """
-    terms, counts = np.unique(np.concatenate([*documents, np.empty(0, np.uint64)]), return_counts=True)
-    terms = terms[counts >= LEAST_DOCUMENTS]
     rng = np.random.default_rng(seed)
     n = len(terms) + 1  # the last row stands for no known term and stays 0
     weights, factors = np.zeros(n), np.zeros((n, FACTORS))
-    if not 0 < labels.mean() < 1:
+    if not len(labels) or not 0 < labels.mean() < 1:
         return FactorizationMachine(terms, weights, factors, 6.0 if len(labels) and labels[0] else -6.0)
-    rows = []
-    for document in documents:
-        at = np.searchsorted(terms, document)
-        found = at[(at < len(terms)) & (terms[np.minimum(at, len(terms) - 1)] == document)] if len(terms) else at[:0]
-        rows.append(np.append(found, n - 1))
     sample, variance = labels.mean(), share * (1 - share)
     importance = np.where(labels == 1, share / sample, (1 - share) / (1 - sample))
     bias = np.log(share / (1 - share))
@@ -198,11 +213,21 @@ def probabilities(machine: FactorizationMachine, texts: list[bytes | None], rows
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
-    """Train on ``doc_id, text`` joined with ``doc_id, toxic`` (0 or 1); the sample of each label follows a hash of the text."""
+    """Train on ``doc_id, text`` joined with ``doc_id, toxic`` (0 or 1); the sample of each label follows a hash of the id.
+
+    Sample texts count whole. Spark counts their terms; the driver gets the terms that ``LEAST_DOCUMENTS`` of them share and, for each text,
+    the places of its own among these. Without labels of both kinds every text gets the score of the only one, or of 0.
+    """
     def terms(batches):
         for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([hashed_terms(x).tobytes() for x in texts], pa.binary())], ["toxic", "terms"])
+            for toxic, text in zip(batch.column("toxic"), batch.column("text").cast(pa.binary())):
+                found = hashed_terms(text.as_py()).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([toxic.as_py()], pa.int32()), pa.ListArray.from_arrays([0, len(found)], pa.array(found))], ["toxic", "terms"])
+
+    def rows(batches):
+        for batch in batches:
+            found = [_known_rows(shared.value, x.values.to_numpy().view(np.uint64)).tobytes() for x in batch.column("terms")]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("size"), batch.column("first"), pa.array(found, pa.binary())], ["toxic", "size", "first", "rows"])
 
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
@@ -213,25 +238,34 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     known = known.where(reduce(or_, likely, F.lit(False)))
     place = F.row_number().over(Window.partitionBy("toxic").orderBy(order, "doc_id"))
     picked = known.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS).select("doc_id", "toxic")
-    sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text")
-              .mapInArrow(terms, "toxic int, terms binary").toArrow())
-    documents = [np.frombuffer(x, np.uint64) for x in sample.column("terms").to_pylist()]
-    of = sample.column("toxic").to_numpy()
-    order = sorted(range(len(of)), key=lambda i: (len(documents[i]), documents[i][:1].tolist()))
-    if not len(of):
-        return FactorizationMachine(np.empty(0, np.uint64), np.zeros(1), np.zeros((1, FACTORS)), -6.0)
-    return train([documents[i] for i in order], of[order], min(max(share, 1e-4), 1 - 1e-4))
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text")
+                    .mapInArrow(terms, "toxic int, terms array<long>"), "labelled-terms")
+    known_terms = (sample.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") >= LEAST_DOCUMENTS).select("term").toArrow())
+    known_terms = np.sort(known_terms.column("term").to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(known_terms)
+    found = (sample.select("toxic", F.size("terms").alias("size"), F.get("terms", F.lit(0)).alias("first"), "terms")
+             .mapInArrow(rows, "toxic int, size int, first long, rows binary").toArrow())
+    # The order of the documents must not depend on which task ends first.
+    first = found.column("first").fill_null(0).to_numpy().view(np.uint64)
+    order = np.lexsort((first, found.column("size").to_numpy()))
+    documents = [np.frombuffer(x.as_buffer(), np.int32) for x in found.column("rows")]
+    return _fitted(known_terms, [documents[i] for i in order], found.column("toxic").to_numpy()[order], min(max(share, 1e-4), 1 - 1e-4))
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, keep: list[str]) -> DataFrame:
-    """Add ``score`` (probability that the text is toxic) to the columns ``keep``; a null text counts as empty."""
+    """Add ``score`` (probability that the text is toxic) to the columns ``keep``; a null text counts as empty.
+
+    If ``keep`` has a column ``score``, the new one is called ``score_``.
+    """
+    score = free_name("score", keep)
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def scan(batches):
         rows = _TermRows(shared.value)
         for batch in batches:
             scores = probabilities(shared.value, batch.column("text").cast(pa.binary()).to_pylist(), rows)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(scores, pa.float64())], [*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(scores, pa.float64())], [*keep, score])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    return docs.select(*keep, *([] if "text" in keep else ["text"])).mapInArrow(scan, f"{fields}, score double")
+    return docs.select(*keep, *([] if "text" in keep else ["text"])).mapInArrow(scan, f"{fields}, {score} double")
