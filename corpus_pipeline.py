@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibcart.llm import bpe, language, mixing, similar, toxicity
+from bibcart.llm.columns import free_name
 from bibcart.session import stored
 from bibcart.sources.tables import read_table
 
@@ -20,13 +21,14 @@ LEAST_LANGUAGE_SCORE = 0.3
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in one of the languages that the documents' own labels teach."""
     found = language.identify_languages(docs, language.train_on_documents(docs), docs.columns)
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    lang, score = language.names_of(docs.columns)
+    return found.where((F.col(lang) != "und") & (F.col(score) >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the model learned from the labels does not call toxic."""
     machine = toxicity.train_on_labels(docs, read_table(spark, root, "labels", ["doc_id", "toxic"]))
-    return toxicity.score_toxicity(docs, machine, docs.columns).where("score < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(docs, machine, docs.columns).where(F.col(free_name("score", docs.columns)) < 0.5).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
