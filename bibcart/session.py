@@ -69,7 +69,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: the result no longer depends on the executors that made it.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _written.add(path)
     return table
