@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibcart.functions.dates import utc_date
 from bibcart.functions.text import strip_blanks
 
 LEVEL_COLUMNS = {"product": "product_code", "category": "category_code", "brand": "brand_code"}
@@ -35,7 +36,7 @@ def item_expr(level: str):
 
 
 def with_sale_date(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("sale_date", F.to_date("sold_at"))
+    return lines.withColumn("sale_date", utc_date("sold_at"))
 
 
 QUARANTINE_CHECKS = (
@@ -68,7 +69,7 @@ def late_lines_by_date(lines: DataFrame, late_after_hours: float = 24.0) -> Data
     """Lines per sale date, those recorded over ``late_after_hours`` late, and the longest delay."""
     rows = dedupe_lines(lines.select("line_id", "sold_at", "recorded_at"))
     delay_h = (F.unix_micros("recorded_at") - F.unix_micros("sold_at")) / F.lit(3_600_000_000.0)
-    return (rows.select(F.to_date("sold_at").alias("sale_date"), delay_h.alias("delay"))
+    return (rows.select(utc_date("sold_at").alias("sale_date"), delay_h.alias("delay"))
             .groupBy("sale_date").agg(F.count(F.lit(1)).alias("n_lines"),
                                       F.count(F.when(F.col("delay") > late_after_hours, 1)).alias("n_late"),
                                       F.max("delay").alias("max_delay_hours")))

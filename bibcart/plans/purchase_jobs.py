@@ -15,7 +15,7 @@ from bibcart.functions.text import strip_blanks
 from bibcart.operators import mining, prediction, recommend, taste
 from bibcart.operators import purchases as pl
 from bibcart.session import checkpoint_dir, stored, work_path
-from bibcart.sources.sinks import write_hit_rate_csv, write_new_parquet
+from bibcart.sources.sinks import write_hit_rate_csv, write_mean_rate, write_new_parquet
 from bibcart.sources.tables import read_purchase_lines
 
 PURCHASE_SCHEMA = T.StructType([
@@ -247,15 +247,16 @@ def _scored(spark: SparkSession, h: Holdout, cands, popular, level_code: str, cs
     path = work_path(spark, "hit-rates")
     write_new_parquet(rates, path)
     saved = spark.read.parquet(path)
-    write_hit_rate_csv(prediction.rate_report_rows(saved, ["customer_id"], level_code),
-                       csv_path or work_path(spark, "hit-rates-csv"))
+    csv_path = csv_path or work_path(spark, "hit-rates-csv")
+    write_hit_rate_csv(prediction.rate_report_rows(saved, ["customer_id"], level_code), csv_path)
+    write_mean_rate(prediction.mean_rate(saved), f"{csv_path}-mean")
     return saved
 
 
 def purchase_rule_hit_rates(spark: SparkSession, root: str, csv_path: str | None = None,
                             min_support: float = HOLDOUT_SUPPORT,
                             min_confidence: float = HOLDOUT_CONFIDENCE) -> DataFrame:
-    """Per-customer hit rate of rule-based product predictions; also writes the CSV report."""
+    """Per-customer hit rate of rule-based product predictions; also writes the CSV report and, beside it, the mean rate."""
     h = Holdout(spark, root)
     cands, popular = _rule_predictions(h, min_support, min_confidence)
     return _scored(spark, h, cands, popular, "plu", csv_path)
@@ -263,7 +264,7 @@ def purchase_rule_hit_rates(spark: SparkSession, root: str, csv_path: str | None
 
 def purchase_sequence_hit_rates(spark: SparkSession, root: str, csv_path: str | None = None,
                                 min_support: float = HOLDOUT_SUPPORT) -> DataFrame:
-    """Per-customer hit rate of sequence-based product predictions; also writes the CSV report."""
+    """Per-customer hit rate of sequence-based product predictions; also writes the CSV report and, beside it, the mean rate."""
     h = Holdout(spark, root)
     cands, popular = _sequence_predictions(h, min_support)
     return _scored(spark, h, cands, popular, "plu", csv_path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bibcart.operators import mining, prediction
 from bibcart.session import checkpoint_dir, work_path
 from bibcart.sources import text_lines as tl
-from bibcart.sources.sinks import write_hit_rate_csv, write_new_parquet, write_text_lines
+from bibcart.sources.sinks import write_hit_rate_csv, write_mean_rate, write_new_parquet, write_text_lines
 from bibcart.sources.tables import read_trade_text_lines
 
 LEVELS = ("product", "category", "brand")
@@ -185,8 +185,9 @@ def _score(spark, lines, cands, popular, level, test_kind, sequences, csv_path)
     path = work_path(spark, f"hit-rates-{level}")
     write_new_parquet(rates, path)
     saved = spark.read.parquet(path)
-    write_hit_rate_csv(prediction.rate_report_rows(saved, KEYS, tl.LEVEL_CODES[level]),
-                       csv_path or work_path(spark, f"hit-rates-{level}-csv"))
+    csv_path = csv_path or work_path(spark, f"hit-rates-{level}-csv")
+    write_hit_rate_csv(prediction.rate_report_rows(saved, KEYS, tl.LEVEL_CODES[level]), csv_path)
+    write_mean_rate(prediction.mean_rate(saved), f"{csv_path}-mean")
     return saved.select("folder", "customer", "n_hits", "n_test", "rate")
 
 

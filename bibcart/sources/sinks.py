@@ -21,6 +21,11 @@ def write_hit_rate_csv(report_rows: DataFrame, path: str, mode: str = "errorifex
     report_rows.select("vip", "type", "correct rate").write.mode(mode).option("header", True).csv(path)
 
 
+def write_mean_rate(mean: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV with header ``n_customers,mean_rate`` (the row from ``prediction.mean_rate``)."""
+    mean.coalesce(1).write.mode(mode).option("header", True).csv(path)
+
+
 def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table; fails when ``path`` already exists."""
     writer = df.write.mode("errorifexists")
