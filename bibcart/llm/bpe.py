@@ -13,23 +13,26 @@ import heapq
 import json
 import os
 import re
-import unicodedata
 from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.pre_tokenizers import Split
 
 from bibcart.llm.columns import free_name
 
 #: Unicode white space, which separates words and is dropped.
 SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[^{SPACE}]+")
-#: The vocabulary's split pattern.
-WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}]+|[\p{{N}}]|[^{SPACE}\p{{L}}\p{{N}}]+")
+#: The vocabulary's split pattern; {L} and {N} stand for the ranges of letters and numbers.
+WORD = "'s|'t|'re|'ve|'m|'ll|'d|[{L}]+|[{N}]|[^" + SPACE + "{L}{N}]+"
+#: What the vocabulary does to characters beyond ASCII before it splits.
+NORMAL_FORM = Sequence([NFC(), Lowercase()])
 #: Characters of text that share one index, and distinct words remembered for the next ones.
 BLOCK_CHARACTERS, REMEMBERED_WORDS = 12_000_000, 700_000
 
@@ -41,6 +44,23 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
+def _members(kind: str) -> str:
+    """Ranges of the characters that the tokenizers library takes for letters (``L``) or numbers (``N``).
+
+    Its Unicode tables are not Python's. Unicode has letters and numbers in its first four planes only.
+    """
+    known = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    runs = Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(known)
+    points = np.array([ord(c) for run, _ in runs for c in run])
+    first = np.flatnonzero(np.diff(points, prepend=-2) != 1)
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(points[first].tolist(), points[[*(first[1:] - 1), -1]].tolist()))
+
+
+@lru_cache(maxsize=1)
+def word_pattern() -> re.Pattern:
+    return re.compile(WORD.replace("{L}", _members("L")).replace("{N}", _members("N")))
+
+
 class PairIndexEncoder:
     """Encodes words, chunks between white space and whole texts with the vocabulary file at ``path``."""
 
@@ -137,14 +157,14 @@ class PairIndexEncoder:
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for stretches without white space, which may hold several words or be a special token."""
         words: dict[str, int] = {}
+        split = word_pattern().findall
         parts, counts = [], np.zeros(len(chunks), np.int64)
         for i, chunk in enumerate(chunks):
             if chunk in self.special:
                 parts.append(-self.special[chunk] - 1)
                 counts[i] = 1
                 continue
-            found = WORD.findall(chunk if chunk.isascii() and chunk.islower() else
-                                 unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+            found = split(chunk.lower() if chunk.isascii() else NORMAL_FORM.normalize_str(chunk))
             parts += [words.setdefault(word, len(words)) for word in found]
             counts[i] = len(found)
         ids, sizes = self.encode_words([word.encode() for word in words])

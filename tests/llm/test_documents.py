@@ -71,6 +71,19 @@ def test_encoding_equals_the_library(spark):
             len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), shown)))
 
 
+def test_rare_characters_split_like_the_tokenizers_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = tokenizers.Tokenizer.from_file(path), bpe.encoder(path)
+    # Made-up words around characters of every block, also ones that only new Unicode versions know.
+    rare = [0x1C89, 0xA7CB, 0xA7DC, 0x10D50, 0x1E030, 0x2EBF0, 0x31350, 0x11F50, 0x1E4F0, 0x3A3, 0x130]
+    texts = [f"a{chr(c)}b1{chr(c)}" for c in [*rare, *range(0x21, 0xD800, 97), *range(0xE000, 0x32000, 331)] if encoder.chunks(chr(c)) == [chr(c)]]
+    ids, counts = encoder.encode_chunks(texts)
+    ends = counts.cumsum()
+    for text, count, end, wanted in zip(texts, counts, ends, library.encode_batch(texts, add_special_tokens=False)):
+        assert ids[end - count:end].tolist() == wanted.ids, ascii(text)
+
+
 def test_quality_ledger_equals_brute_force(spark):
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choices(["a", "b", "c#", " ", " ", "\n"], k=rng.randrange(120))) for _ in range(300)]
