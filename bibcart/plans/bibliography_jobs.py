@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibcart.functions.text import clean_names
 from bibcart.operators import bibliography as bib
 from bibcart.operators import graph
+from bibcart.operators.closed_sets import closed_itemsets
 from bibcart.session import work_path
 from bibcart.sources.sinks import write_new_parquet, write_ranking_lines
 from bibcart.sources.tables import read_publications, read_stop_word_table
@@ -174,3 +176,14 @@ def author_profiles(spark: SparkSession, root: str) -> DataFrame:
     """A profile of every author for offline lookup."""
     pubs = read_publications(spark, root, ["author", "record_type", "title", "venue", "year"])
     return bib.author_profiles(pubs, read_stop_word_table(spark, root))
+
+
+def author_teams(spark: SparkSession, root: str, least_papers: int = 3) -> DataFrame:
+    """Every team of authors with at least ``least_papers`` papers all together that no one could join without losing a paper.
+
+    Any group of authors shares as many papers as the team with the most papers among those that contain it.
+    """
+    bylines = read_publications(spark, root, ["author", "year"]).select(clean_names("author").alias("items"), "year")
+    return (closed_itemsets(bylines, least_papers, "year").where(F.size("items") >= 2)
+            .select(F.col("items").alias("authors"), F.col("freq").alias("n_papers"),
+                    F.col("low").cast("int").alias("first_year"), F.col("high").cast("int").alias("last_year")))

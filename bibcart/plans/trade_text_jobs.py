@@ -8,10 +8,13 @@ line number); paired files are matched with equi-joins on that key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibcart.operators import mining, prediction
+from bibcart.operators.closed_sets import closed_itemsets
 from bibcart.session import checkpoint_dir, work_path
 from bibcart.sources import text_lines as tl
 from bibcart.sources.sinks import write_hit_rate_csv, write_mean_rate, write_new_parquet, write_text_lines
@@ -109,6 +112,23 @@ def shared_basket_support_sweep(spark: SparkSession, root: str, supports=CUSTOME
     return result
 
 
+def customer_basket_support_sweep(spark: SparkSession, root: str, supports=CUSTOMER_SUPPORTS, levels=LEVELS) -> DataFrame:
+    """All frequent itemsets of customers' baskets at six minimum supports for each item level, stated by the closed ones.
+
+    Each level is searched once, at its lowest count; blank lines count as baskets.
+    """
+    lines = read_trade_text_lines(spark, root)
+    parts = []
+    for level in levels:
+        baskets = _baskets(lines, "baskets", level)
+        n = baskets.count()
+        counts = {float(s): mining.min_count_for(s, n) for s in supports}
+        met = F.filter(F.array(*[F.struct(F.lit(s).alias("s"), F.lit(c).alias("c")) for s, c in counts.items()]), lambda t: F.col("freq") >= t["c"])
+        parts.append(closed_itemsets(baskets, min(counts.values())).select(F.explode(met).alias("t"), "items", "freq")
+                     .select(F.lit(level).alias("level"), F.col("t.s").alias("min_support"), "items", "freq"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _sequence_sweep(lines: DataFrame, level: str, supports, max_length: int = 10, least: int = 1) -> DataFrame:
     seqs = _sequences(lines, "sequences", level).select("sequence").checkpoint()
     n = seqs.count()
