@@ -7,12 +7,14 @@ the holdout evaluation of rule- and sequence-based purchase prediction.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bibcart.functions.text import strip_blanks
-from bibcart.operators import mining, prediction, recommend, taste
+from bibcart.operators import forecast, mining, prediction, recommend, segments, taste
 from bibcart.operators import purchases as pl
 from bibcart.session import checkpoint_dir, stored, work_path
 from bibcart.sources.sinks import write_hit_rate_csv, write_mean_rate, write_new_parquet
@@ -315,3 +317,27 @@ def learned_purchase_hit_rates(spark: SparkSession, root: str, model_path: str |
     saved = spark.read.schema(rates.schema).parquet(f"{report_path}/rates")
     write_new_parquet(saved.agg(F.avg("rate").alias("mean_rate"), F.avg("plain_rate").alias("baseline_mean_rate")), f"{report_path}/means")
     return saved.drop("plain_rate")
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Five segments of loyalty customers by how recently, how often and for how much they buy."""
+    lines = read_purchase_lines(spark, root, ["line_id", "customer_id", "basket_id", "sold_at", "amount"])
+    return segments.segment_customers(segments.buying_habits(lines))
+
+
+def forecast_brand_sales(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Test the sales forecast on the last 28 days on record: brand_code, sale_date, actual, predicted.
+
+    ``output`` gets two tables: ``next``, the forecast for the 28 days to come, and ``errors``, the sums of squared errors of the
+    forecast and of a baseline, each brand's mean daily sales over the 28 days before.
+    """
+    output = output or work_path(spark, "brand-forecast")
+    daily = stored(forecast.daily_brand_sales(read_purchase_lines(spark, root, ["line_id", "brand_code", "sold_at", "qty"])), "daily-sales")
+    last_day = daily.agg(F.max("sale_date")).first()[0]
+    if last_day is None:
+        return daily.select("brand_code", "sale_date", F.col("qty").alias("actual"), F.col("qty").alias("predicted"))
+    write_new_parquet(forecast.forecast_sales(daily, last_day).drop("baseline"), f"{output}/next")
+    tested = forecast.forecast_sales(daily, last_day - dt.timedelta(forecast.PERIOD))
+    tested = stored(tested.join(daily, ["brand_code", "sale_date"], "left").withColumn("actual", F.coalesce("qty", F.lit(0.0))), "tested-forecast")
+    write_new_parquet(tested.agg(*[F.sum((F.col(name) - F.col("actual")) ** 2).alias(name) for name in ("predicted", "baseline")]), f"{output}/errors")
+    return tested.select("brand_code", "sale_date", "actual", "predicted")
