@@ -99,8 +99,7 @@ def _active_phrases(table, step: int, shards: int):
                 for length in range(1, LONGEST + 1):
                     if length > 1:
                         first, second = _cells(phrase, lang, length - 1, len(reached))
-                        done = np.maximum(reached[first], reached[second])
-                        done[since == NEVER] = NEVER
+                        done = np.maximum(since, np.maximum(reached[first], reached[second]))  # not before the phrase itself is counted
                         if (done == NEVER).all():
                             break
                         since = np.append(np.maximum(done[:-1], done[1:]), np.uint8(NEVER))

@@ -140,6 +140,17 @@ def test_collocations_of_all_chance_hits_and_of_no_rows(spark, monkeypatch):
     assert phrases.find_collocations(docs.limit(0), 25, 50).count() == 0
 
 
+@pytest.mark.parametrize("cells", [512, 2048])
+def test_collocations_of_some_chance_hits(spark, monkeypatch, cells):
+    """A phrase may seem to have reached the least count before its own parts have; it is still counted in every text."""
+    monkeypatch.setattr(phrases, "CELLS", cells)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 3000)
+    rng = random.Random(5)
+    rows = [(" ".join(f"w{int(rng.paretovariate(0.7)) % 40} x{rng.randrange(3)}" for _ in range(60)), "en") for _ in range(300)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    assert sorted(map(tuple, phrases.find_collocations(docs, 25, 2000).collect())) == collocations_plainly(rows, 25, 2000)
+
+
 def test_scores_beyond_64_bits(spark):
     row = spark.range(1).selectExpr("cast(9876543210987 as decimal(18,0)) a", "cast(123456789012345678 as decimal(18,0)) n",
                                     "cast(98765432109876 as decimal(18,0)) l", "cast(98765432109877 as decimal(18,0)) r")
