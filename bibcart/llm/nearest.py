@@ -16,22 +16,18 @@ from pyspark.sql import functions as F
 from bibcart.operators.common import top_k_per_group
 from bibcart.session import stored
 
-SHARD_VECTORS, BLOCK_QUERIES = 16384, 4096
+#: Vectors searched in one task, and queries that one task answers.
+SHARD_VECTORS, BLOCK_QUERIES = 16384, 65536
 
 
-def _packed(name: str):
-    """One row for each group of vectors: ids and values, shorter vectors padded with zeros."""
-    def pack(table: pa.Table) -> pa.Table:
-        order = np.argsort(table.column("vec_id").to_numpy())
-        ids = table.column("vec_id").to_numpy()[order]
-        values = table.column("vector").combine_chunks()
-        sizes = np.diff(values.offsets.to_numpy())
-        matrix = np.zeros((len(ids), int(sizes.max())), np.int64)
-        matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values.flatten().to_numpy()
-        return pa.table({name: table.column(name)[:1], "ids": pa.array([ids.tobytes()], pa.binary()),
-                         "vectors": pa.array([matrix[order].tobytes()], pa.binary())})
-
-    return pack
+def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their vectors, shorter ones padded with zeros."""
+    order = np.argsort(table["vec_id"].to_numpy())
+    values = table["vector"].combine_chunks()
+    sizes = np.diff(values.offsets.to_numpy())
+    matrix = np.zeros((len(order), int(sizes.max(initial=0))), np.int64)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values.flatten().to_numpy()
+    return table["vec_id"].to_numpy()[order], matrix[order]
 
 
 class SortedLists:
@@ -67,20 +63,17 @@ class SortedLists:
 
 
 def _searched(k: int):
-    def scan(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, vectors, query_ids, queries = (np.frombuffer(batch.column(c)[row].as_py(), np.int64) for c in ("ids", "vectors", "query_ids", "queries"))
-                vectors, queries = vectors.reshape(len(ids), -1), queries.reshape(len(query_ids), -1)
-                width = max(vectors.shape[1], queries.shape[1])
-                vectors, queries = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (vectors, queries))
-                lists = SortedLists(ids, vectors)
-                found = [lists.search(query, k, own) for query, own in zip(queries, query_ids)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, [len(x) for x, _ in found])), pa.array(np.concatenate([x for x, _ in found])), pa.array(np.concatenate([s for _, s in found]))],
-                    ["query_id", "vec_id", "score"])
-
-    return scan
+    def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        (query_ids, queries), (ids, vectors) = (_matrix(x) for x in (asked, shard))
+        width = max(vectors.shape[1], queries.shape[1])
+        vectors, queries = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (vectors, queries))
+        lists = SortedLists(ids, vectors)
+        found = [lists.search(query, k, own) for query, own in zip(queries, query_ids)]
+        none = [np.empty(0, np.int64)]
+        return pa.table({"query_id": np.repeat(query_ids, [len(x) for x, _ in found]), "vec_id": np.concatenate([x for x, _ in found] or none),
+                         "score": np.concatenate([s for _, s in found] or none)})
+
+    return search
 
 
 def nearest_vectors(vectors: DataFrame, queries: str, k: int = 5) -> DataFrame:
@@ -98,9 +91,9 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 5) -> DataFrame:
     asked = whole.where(queries)
     n_shards, n_blocks = 1 + whole.count() // SHARD_VECTORS, 1 + asked.count() // BLOCK_QUERIES
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    shards = whole.withColumn("shard", deal(n_shards)).groupBy("shard").applyInArrow(_packed("shard"), "shard int, ids binary, vectors binary")
-    blocks = asked.withColumn("block", deal(n_blocks)).groupBy("block").applyInArrow(_packed("block"), "block int, ids binary, vectors binary")
-    each = blocks.select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"))
-    found = (each.join(shards, "shard").repartition(n_shards * n_blocks, "shard", "block")
-             .mapInArrow(_searched(k), "query_id long, vec_id long, score long"))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # grouped together rather than joined, as a join may gather the vectors in the driver to broadcast them
+    asked, shards = (rows.select("vec_id", "vector", shard.alias("shard"), "block").repartition(n_shards * n_blocks, "shard", "block").groupBy("shard", "block")
+                     for rows, shard in ((asked.withColumn("block", deal(n_blocks)), each(n_shards)), (whole.withColumn("block", each(n_blocks)), deal(n_shards))))
+    found = asked.cogroup(shards).applyInArrow(_searched(k), "query_id long, vec_id long, score long")
     return top_k_per_group(found, ["query_id"], k, [F.desc("score"), "vec_id"]).select("query_id", "rank", "vec_id", "score")
