@@ -1,8 +1,7 @@
 """Alignment of two tokenizers' tokens over the same documents.
 
-Each text is tokenised whole by both. Where a token that begins with a blank starts at the same byte in both, the
-text is cut, which leaves short windows of token ids, mostly one word each. The alignment of a window depends on its ids alone, so it is
-worked out once and remembered by the pair of id tuples. How often two ids end together in all documents is
+Each text is tokenised whole by both. As both sets of tokens spell the same bytes, the places where tokens of both end together are found
+for many texts at once, from running sums of the tokens' sizes. How often two ids end together in all documents is
 counted per block of documents first, so only each block's distinct pairs are shuffled.
 """
 
@@ -24,8 +23,8 @@ from bibcart.llm.bpe import byte_letters
 from bibcart.llm.rank_queue import PATTERN
 from bibcart.session import stored
 
-#: Characters tokenised at a time, characters whose links are numbered together, and windows remembered.
-PART_CHARACTERS, BLOCK_CHARACTERS, REMEMBERED = 2_000_000, 12_000_000, 400_000
+#: Characters tokenised at a time, and characters whose links are numbered together.
+PART_CHARACTERS, BLOCK_CHARACTERS = 1_000_000, 12_000_000
 ADDED = {"n_a", "n_b", "groups", "block", "links", "pairs"}
 
 
@@ -45,15 +44,15 @@ class TokenizerPair:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = {i: bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces)}
-        self.size_a, self.blank_a = self._measures(self.bytes_a)
-        self.size_b, self.blank_b = self._measures(self.bytes_b)
+        self.size_a, self.size_b = self._sizes(self.bytes_a), self._sizes(self.bytes_b)
+        #: Each id as text with what follows it: within its group, and at the end of its tokenizer's part.
+        self.shown = [f"{i}{mark}" for size, marks in ((self.size_a, ",|"), (self.size_b, ",;")) for i in range(len(size)) for mark in marks]
 
     @staticmethod
-    def _measures(tokens: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        size, blank = np.zeros(max(tokens) + 1, np.int64), np.zeros(max(tokens) + 1, bool)
-        for i, token in tokens.items():
-            size[i], blank[i] = len(token), token[:1] == b" "
-        return size, blank
+    def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
+        size = np.zeros(max(tokens) + 1, np.int64)
+        size[[*tokens]] = [*map(len, tokens.values())]
+        return size
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Both tokenizers' ids of each text; none for a text that either of them changes."""
@@ -63,43 +62,22 @@ class TokenizerPair:
             same = text and b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
             yield (a, b) if same else ([], [])
 
-    def anchors(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-        """Token positions in A and in B where windows begin, followed by the numbers of tokens."""
-        ids_a, ids_b = np.array(a), np.array(b)
-        start_a, start_b = (np.cumsum(size) - size for size in (self.size_a[ids_a], self.size_b[ids_b]))
-        at_a, at_b = np.flatnonzero(self.blank_a[ids_a]), np.flatnonzero(self.blank_b[ids_b])
-        _, in_a, in_b = np.intersect1d(start_a[at_a], start_b[at_b], assume_unique=True, return_indices=True)
-        return [*at_a[in_a].tolist(), len(a)], [*at_b[in_b].tolist(), len(b)]
-
-
-class Windows(dict):
-    """Numbers windows by their id tuples and keeps each one's groups as text and its links as pairs of ids."""
-
-    def __init__(self, pair: TokenizerPair):
-        super().__init__()
-        self.size_a, self.size_b = pair.size_a.tolist(), pair.size_b.tolist()
-        self.groups: list[str] = []
-        self.links: list[list[int]] = []
-
-    def __missing__(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        a, b = window
-        groups, links = [], []
-        i = j = from_a = from_b = ahead = 0  # ahead: bytes that A's tokens so far reach beyond B's
-        while i < len(a) or j < len(b):
-            if ahead <= 0:
-                ahead += self.size_a[a[i]]
-                i += 1
-            else:
-                ahead -= self.size_b[b[j]]
-                j += 1
-            if not ahead:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                links.append(a[i - 1] << 32 | b[j - 1])
-                from_a, from_b = i, j
-        self[window] = number = len(self)
-        self.groups.append(";".join(groups))
-        self.links.append(links)
-        return number
+    def aligned(self, texts: list[str]) -> Iterator[tuple[int, int, str, np.ndarray]]:
+        """For each text the numbers of A's and B's tokens, its groups, and the pairs of ids that end together (A's in the upper half)."""
+        tokens = [*self.tokens(texts)]
+        n_a, n_b = (np.array([0, *map(len, side)]) for side in zip(*tokens))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in zip(*tokens))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        last_a, last_b = np.isin(end_a, end_b, assume_unique=True), np.isin(end_b, end_a, assume_unique=True)
+        final_a, final_b = np.flatnonzero(last_a), np.flatnonzero(last_b)  # the last tokens of each group
+        links = a[final_a] << 32 | b[final_b]
+        codes = np.empty(len(a) + len(b), np.int64)  # places in ``shown``: each group's A ids, then its B ids
+        codes[np.arange(len(a)) + np.concatenate(([0], final_b + 1))[np.cumsum(last_a) - last_a]] = 2 * a + last_a
+        codes[np.arange(len(b)) + (final_a + 1)[np.cumsum(last_b) - last_b]] = 2 * (len(self.size_a) + b) + last_b
+        tokens_to, groups_to = np.cumsum(n_a + n_b).tolist(), np.searchsorted(final_a, np.cumsum(n_a)).tolist()
+        for i in range(len(texts)):
+            groups = "".join(map(self.shown.__getitem__, codes[tokens_to[i]:tokens_to[i + 1]].tolist()))
+            yield int(n_a[i + 1]), int(n_b[i + 1]), groups[:-1], links[groups_to[i]:groups_to[i + 1]]
 
 
 @lru_cache(maxsize=1)
@@ -110,7 +88,6 @@ def tokenizer_pair(path_a: str, path_b: str) -> TokenizerPair:
 def _aligned(path_a: str, path_b: str, keep: int, block_characters: int):
     def scan(batches):
         pair = tokenizer_pair(path_a, path_b)
-        windows = Windows(pair)
         partition, block, held, kept, rows = TaskContext.get().partitionId(), 0, 0, [], []
 
         def packed() -> pa.RecordBatch:
@@ -133,13 +110,7 @@ def _aligned(path_a: str, path_b: str, keep: int, block_characters: int):
                 while start + len(part) < batch.num_rows and size < min(PART_CHARACTERS, block_characters):
                     part.append(texts[start + len(part)].as_py() or "")
                     size += len(part[-1])
-                for a, b in pair.tokens(part):
-                    cuts_a, cuts_b = pair.anchors(a, b) if a else ([], [])
-                    found = [windows[tuple(a[i:k]), tuple(b[j:m])] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-                    links = np.fromiter(chain.from_iterable(map(windows.links.__getitem__, found)), np.int64)
-                    rows.append((len(a), len(b), ";".join(map(windows.groups.__getitem__, found)), links))
-                    if len(windows) > REMEMBERED:
-                        windows = Windows(pair)
+                rows += pair.aligned(part)
                 kept.append(batch.slice(start, len(part)).select(range(keep)) if keep else batch.slice(start, len(part)))
                 start, held = start + len(part), held + size
                 if held >= block_characters:
