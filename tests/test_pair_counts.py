@@ -15,3 +15,15 @@ def test_pairs_of_long_bylines_equal_brute_force_and_are_not_shuffled(spark):
     assert {tuple(r)[:3]: r["n_papers"] for r in counts.collect()} == wanted
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_low" in plan and ", author_a" not in "".join(x for x in plan.split("\n") if "Exchange" in x)
+
+
+def test_most_shared_pair_counts_only_names_that_can_be_in_it(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [[f"n{int(rng.random() ** 3 * 60):02d}" for _ in range(rng.choice([1, 2, 4]))] for _ in range(200)] + [[f"once{i}" for i in range(90)], None]
+    wanted = Counter(pair for names in rows for pair in combinations(sorted({*(names or [])}), 2))
+    seen, count = [], graph.coauthor_pair_counts
+    monkeypatch.setattr(graph, "coauthor_pair_counts", lambda pubs: seen.append(pubs) or count(pubs))
+    pubs = spark.createDataFrame([(names,) for names in rows], "author array<string>")
+    assert graph.most_shared_pair(pubs, 5) == list(min(wanted, key=lambda pair: (-wanted[pair], pair)))
+    assert not any(name.startswith("once") for rows in seen for row in rows.collect() for name in row["author"])
+    assert graph.most_shared_pair(pubs.where("size(author) = 1")) == []
