@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from bibcart.llm.columns import free_name
+from bibcart.llm.training import fitted_in_task
 from bibcart.session import stored
 
 #: Labelled documents of either label in the training sample, and sample documents that a term must occur in.
@@ -215,8 +216,8 @@ def probabilities(machine: FactorizationMachine, texts: list[bytes | None], rows
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Train on ``doc_id, text`` joined with ``doc_id, toxic`` (0 or 1); the sample of each label follows a hash of the id.
 
-    Sample texts count whole. Spark counts their terms; the driver gets the terms that ``LEAST_DOCUMENTS`` of them share and, for each text,
-    the places of its own among these. Without labels of both kinds every text gets the score of the only one, or of 0.
+    Sample texts count whole. Spark counts their terms; one task gets the terms that ``LEAST_DOCUMENTS`` of them share and, for each text,
+    the places of its own among these, and trains. Without labels of both kinds every text gets the score of the only one, or of 0.
     """
     def terms(batches):
         for batch in batches:
@@ -245,12 +246,15 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     known_terms = np.sort(known_terms.column("term").to_numpy().view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast(known_terms)
     found = (sample.select("toxic", F.size("terms").alias("size"), F.get("terms", F.lit(0)).alias("first"), "terms")
-             .mapInArrow(rows, "toxic int, size int, first long, rows binary").toArrow())
-    # The order of the documents must not depend on which task ends first.
-    first = found.column("first").fill_null(0).to_numpy().view(np.uint64)
-    order = np.lexsort((first, found.column("size").to_numpy()))
-    documents = [np.frombuffer(x.as_buffer(), np.int32) for x in found.column("rows")]
-    return _fitted(known_terms, [documents[i] for i in order], found.column("toxic").to_numpy()[order], min(max(share, 1e-4), 1 - 1e-4))
+             .mapInArrow(rows, "toxic int, size int, first long, rows binary"))
+
+    def fit(documents: list[dict]) -> FactorizationMachine:
+        # The order of the documents must not depend on which task ends first.
+        documents = sorted(documents, key=lambda row: (row["size"], (row["first"] or 0) % 2 ** 64, row["rows"], row["toxic"]))
+        return _fitted(shared.value, [np.frombuffer(row["rows"], np.int32) for row in documents],
+                       np.array([row["toxic"] for row in documents], np.int32), min(max(share, 1e-4), 1 - 1e-4))
+
+    return fitted_in_task(found, fit)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, keep: list[str]) -> DataFrame:
