@@ -27,3 +27,12 @@ def test_most_shared_pair_counts_only_names_that_can_be_in_it(spark, monkeypatch
     assert graph.most_shared_pair(pubs, 5) == list(min(wanted, key=lambda pair: (-wanted[pair], pair)))
     assert not any(name.startswith("once") for rows in seen for row in rows.collect() for name in row["author"])
     assert graph.most_shared_pair(pubs.where("size(author) = 1")) == []
+
+
+def test_most_shared_pair_rules_names_out_among_many_separate_groups(spark, monkeypatch):
+    """Frequent names that write alone with changing partners must not hide how much other pairs share."""
+    rows = [[f"busy{i}", f"partner{i}-{k}"] for i in range(250) for k in range(9)] + [["x", "y"]] * 8 + [["c", "d"]] * 7
+    seen, count = [], graph.coauthor_pair_counts
+    monkeypatch.setattr(graph, "coauthor_pair_counts", lambda pubs: seen.append(pubs) or count(pubs))
+    assert graph.most_shared_pair(spark.createDataFrame([(names,) for names in rows], "author array<string>")) == ["x", "y"]
+    assert not any(name.startswith("partner") for rows in seen for row in rows.collect() for name in row["author"])
