@@ -33,6 +33,18 @@ def test_closed_itemsets_equal_brute_force(spark, least, part_items):
         assert (r["low"], r["high"]) == (min(values, default=None), max(values, default=None))
 
 
+@pytest.mark.parametrize("part_items", [200_000, 300])
+def test_long_baskets_are_sent_once_a_group_and_not_once_an_item(spark, monkeypatch, part_items):
+    monkeypatch.setattr(closed_sets, "GROUP_ITEMS", 2000)
+    rng = random.Random(7)
+    baskets = [rng.sample([f"i{i}" for i in range(120)], 80) for _ in range(9)] + [["i1", "i2"], ["i2", "i1"], ["i3"]]
+    found = closed_sets.closed_itemsets(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), 2, part_items=part_items)
+    rows = found.collect()
+    assert {tuple(r["items"]): r["freq"] for r in rows} == brute_force(baskets, 2) and len(rows) == len(brute_force(baskets, 2))
+    moves = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert any("(group" in line for line in moves) and not any("rest" in line for line in moves)
+
+
 def test_closed_itemsets_of_no_baskets(spark):
     assert closed_sets.closed_itemsets(spark.createDataFrame([], "items array<string>"), 1).count() == 0
 
